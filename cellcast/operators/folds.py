@@ -16,13 +16,20 @@ cell at a time this is sequential, so it is computed in a distributed, exact way
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.session import checkpoint_root
 
+# The assignment UDF calls the helpers below on executors; shipping them by value means the
+# executors need numpy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _bid_value(j: np.ndarray, s: np.ndarray, loads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Value X of the j-th smallest bid (0-based) and the number of bids below X."""
