@@ -63,7 +63,7 @@ PRESETS = {
 }
 
 # Rounds trained per fold model by the registered jobs (the presets allow up to 6000).
-ROUND_BUDGET = 60
+ROUND_BUDGET = 40
 
 
 def self_training_preset(name: str, seed: int = 43) -> BoostedPreset:

@@ -40,6 +40,7 @@ class ModelInputs:
         feats = FT.build_features(tables.demand_history(spark, tables_dir), labelled, scoring)
         feats = write_table(feats, f"{out_dir}/features")
         matrix = FT.assemble(feats).withColumn("label", F.col("demand")).cache()
+        matrix.count()  # fill the cache once, before fold fits read it from several threads
         return cls(feats, matrix, labelled, scoring, out_dir)
 
 
@@ -62,9 +63,9 @@ def run_cross_fit(inputs: ModelInputs, preset_name: str, round_budget: int = M.R
 
 
 def _cross_fit_job(preset_name: str):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    def job(spark: SparkSession, tables_dir: str, round_budget: int = M.ROUND_BUDGET) -> DataFrame:
         inputs = ModelInputs.build(spark, tables_dir, f"cross_fit_{preset_name}")
-        return run_cross_fit(inputs, preset_name).predictions()
+        return run_cross_fit(inputs, preset_name, round_budget).predictions()
 
     job.__name__ = f"cross_fit_{preset_name}"
     job.__doc__ = (
@@ -78,12 +79,12 @@ cross_fit_deep_trees = _cross_fit_job("deep")
 cross_fit_stochastic_trees = _cross_fit_job("stochastic")
 
 
-def early_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def early_stopping_rounds(spark: SparkSession, tables_dir: str, round_budget: int = M.ROUND_BUDGET) -> DataFrame:
     """Per preset and fold: rounds trained, rounds kept (best held-out round) and its held-out MSE."""
     inputs = ModelInputs.build(spark, tables_dir, "early_stopping")
     rows = []
     for name in BASE_MODELS:
-        fit = M.cross_fit(inputs.matrix, M.PRESETS[name])
+        fit = M.cross_fit(inputs.matrix, M.PRESETS[name], round_budget)
         for f in fit.folds:
             best = f.heldout_curve[f.rounds_kept - 1] if f.heldout_curve else None
             rows.append((name, f.fold, f.rounds_trained, f.rounds_kept, M.PRESETS[name].patience, best))
@@ -92,10 +93,12 @@ def early_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def top_feature_importance(spark: SparkSession, tables_dir: str, k: int = 30) -> DataFrame:
+def top_feature_importance(
+    spark: SparkSession, tables_dir: str, k: int = 30, round_budget: int = M.ROUND_BUDGET
+) -> DataFrame:
     """The 30 most important features of the full preset's fold-4 model."""
     inputs = ModelInputs.build(spark, tables_dir, "feature_importance")
-    fit = M.cross_fit(inputs.matrix, M.PRESETS["full"])
+    fit = M.cross_fit(inputs.matrix, M.PRESETS["full"], round_budget)
     last = next(f for f in fit.folds if f.fold == 4)
     ranked = M.feature_importance(last.model, list(FT.FEATURE_COLUMNS), k)
     return spark.createDataFrame(ranked, "rank int, feature string, importance double")
@@ -124,10 +127,15 @@ def self_train(
     Returns Index, pseudo_blend = clip(0.55 full + 0.45 deep), final_mix = 0.6 clip(best) + 0.4
     pseudo_blend, for every scoring row with a best forecast.
     """
-    union = pseudo_labelled(inputs.labelled, inputs.scoring, best)
-    matrix = inputs.matrix.drop("fold", "label").join(
-        union.select("part", "Index", "label", "fold"), ["part", "Index"]
-    ).cache()
+    # The pseudo labels and new folds come from a long plan (ensemble, fold assignment): write
+    # them once so that no training job re-runs it.
+    best = write_table(best.select("Index", "demand"), f"{inputs.out_dir}/self_training_best")
+    union = write_table(
+        pseudo_labelled(inputs.labelled, inputs.scoring, best).select("part", "Index", "label", "fold"),
+        f"{inputs.out_dir}/self_training_rows",
+    )
+    matrix = inputs.matrix.drop("fold", "label").join(union, ["part", "Index"]).cache()
+    matrix.count()
     score_rows = inputs.matrix.where(F.col("part") == "score").join(best.select("Index"), "Index", "left_semi")
     preds = None
     for name in presets:
@@ -144,11 +152,11 @@ def self_train(
     )
 
 
-def self_training_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+def self_training_forecast(spark: SparkSession, tables_dir: str, round_budget: int = M.ROUND_BUDGET) -> DataFrame:
     """Self-training on the stored forecasts' best candidate; writes the pseudo and final files."""
     inputs = ModelInputs.build(spark, tables_dir, "self_training")
     best = EnsembleInputs.read(spark, tables_dir).best()
-    mixed = write_table(self_train(inputs, best), f"{inputs.out_dir}/self_training")
+    mixed = write_table(self_train(inputs, best, round_budget), f"{inputs.out_dir}/self_training")
     files = mixed.select(F.lit("pseudo").alias("file"), "Index", F.col("pseudo_blend").alias("demand")).unionByName(
         mixed.select(F.lit("final").alias("file"), "Index", F.col("final_mix").alias("demand"))
     )
@@ -156,18 +164,18 @@ def self_training_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed
 
 
-def forecast_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_end_to_end(spark: SparkSession, tables_dir: str, round_budget: int = M.ROUND_BUDGET) -> DataFrame:
     """Features, three cross-fitted presets, blend, stack, best choice, self-training, eight
     prediction files; returns the scoreboard with the feature count."""
     inputs = ModelInputs.build(spark, tables_dir, "forecast_end_to_end")
     for name in BASE_MODELS:
-        run_cross_fit(inputs, name)
+        run_cross_fit(inputs, name, round_budget)
     ensemble = _ensemble_from(inputs)
     scores = write_table(ensemble.scores(), f"{inputs.out_dir}/scoreboard")
     long = ensemble.long()
     best = FC.best_forecast(scores, long)
     best = write_table(best, f"{inputs.out_dir}/best")
-    mixed = write_table(self_train(inputs, best), f"{inputs.out_dir}/self_training")
+    mixed = write_table(self_train(inputs, best, round_budget), f"{inputs.out_dir}/self_training")
     files = (
         long.select(F.col("candidate").alias("file"), "Index", clip(F.col("prediction")).alias("demand"))
         .unionByName(best.select(F.lit("best").alias("file"), "Index", "demand"))
