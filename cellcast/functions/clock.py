@@ -9,28 +9,46 @@ from pyspark.sql import functions as F
 
 from cellcast import config
 
-# One or two digits, a colon, one or two digits; nothing else (no seconds, no spaces).
-CLOCK_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2})$"
+# A valid clock is one or two ASCII digits, one colon, one or two ASCII digits; nothing else (no
+# seconds, no spaces, no signs). Checked with plain string functions, not a regular expression,
+# because every reading and row parses its clock.
+DIGITS = "0123456789"
 
 
-def _part(clock: Column, group: int) -> Column:
-    return F.regexp_extract(clock, CLOCK_PATTERN, group).try_cast("int")
+def _hour_text(clock: Column) -> Column:
+    return F.substring_index(clock, ":", 1)
+
+
+def _minute_text(clock: Column) -> Column:
+    return F.substring_index(clock, ":", -1)
+
+
+def _is_short_number(text: Column) -> Column:
+    return F.length(text).between(1, 2) & (F.translate(text, DIGITS, "") == F.lit(""))
 
 
 def clock_is_valid(clock: Column) -> Column:
     """True for ``H:M`` with H <= 23 and M <= 59; false (never null) otherwise."""
-    matches = F.coalesce(clock.rlike(CLOCK_PATTERN), F.lit(False))
-    return matches & F.coalesce((_part(clock, 1) <= 23) & (_part(clock, 2) <= 59), F.lit(False))
+    one_colon = (F.length(clock) - F.length(F.replace(clock, F.lit(":"), F.lit("")))) == 1
+    hour, minute = _hour_text(clock), _minute_text(clock)
+    ok = (
+        one_colon
+        & _is_short_number(hour)
+        & _is_short_number(minute)
+        & (hour.try_cast("int") <= 23)
+        & (minute.try_cast("int") <= 59)
+    )
+    return F.coalesce(ok, F.lit(False))
 
 
 def clock_hour(clock: Column) -> Column:
     """Hour of a valid clock; null if the clock is malformed."""
-    return F.when(clock_is_valid(clock), _part(clock, 1))
+    return F.when(clock_is_valid(clock), _hour_text(clock).try_cast("int"))
 
 
 def clock_minute(clock: Column) -> Column:
     """Minute of a valid clock; null if the clock is malformed."""
-    return F.when(clock_is_valid(clock), _part(clock, 2))
+    return F.when(clock_is_valid(clock), _minute_text(clock).try_cast("int"))
 
 
 def time_slot(hour: Column, minute: Column, width: int = 15) -> Column:

@@ -4,7 +4,7 @@ Spark's exact ``percentile`` merges one group's whole value map in a single task
 group (one cell can hold a third of the readings) would sit in one task. ``exact_quantiles``
 instead ranks values inside fixed value-range buckets:
 
-1. count each distinct value per (group, bucket) - a map-side-combined aggregate;
+1. hash-partition the values once on (group, bucket) and count each distinct value;
 2. roll those counts up per (group, bucket) - at most ``buckets`` rows per group - and take
    running totals, which give every bucket's first and last rank;
 3. keep only the buckets that hold a wanted rank, and rank the distinct values inside them.
@@ -43,8 +43,13 @@ def exact_quantiles(
     bucket = F.least(F.greatest(scaled, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
     base = df.select(*keys, F.col(value).cast("double").alias("_q_v")).where(v.isNotNull())
-    counts = base.withColumn("_q_b", bucket).groupBy(*keys, "_q_b", "_q_v").agg(
-        F.count(F.lit(1)).alias("_q_c")
+    # One shuffle on (group, bucket) serves the value counts, the bucket totals and the join of
+    # counts with the wanted ranks below: all three are clustered by (group, bucket).
+    counts = (
+        base.withColumn("_q_b", bucket)
+        .repartition(*keys, "_q_b")
+        .groupBy(*keys, "_q_b", "_q_v")
+        .agg(F.count(F.lit(1)).alias("_q_c"))
     )
 
     group_window = Window.partitionBy(*keys) if keys else Window.partitionBy()
