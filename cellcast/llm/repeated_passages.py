@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cellcast.llm.tables import read_table, stored
 from cellcast.llm.text import text_slices, window_hashes, words
@@ -126,36 +127,51 @@ def repeated_windows(documents: DataFrame, width: int, bits: int) -> DataFrame:
     return found.join(repeated, ["h1", "h2"]).select("doc_id", "at")
 
 
+def kept_words(text: str | None, starts: np.ndarray | None, width: int) -> tuple[int, list[bytes]]:
+    """The number of words of a text, and those outside the windows that begin at ``starts``."""
+    found = (text or "").encode().split()
+    if starts is None:
+        return len(found), found
+    n = len(found)
+    edges = np.bincount(starts[starts < n], minlength=n + 1) - np.bincount(np.minimum(starts + width, n), minlength=n + 1)
+    return n, [found[k] for k in np.flatnonzero(np.cumsum(edges[:n]) <= 0)]
+
+
 def remove_repeated_passages(documents: DataFrame, width: int = 35, sketch_bits: int = 27) -> DataFrame:
     """Remove each word that lies in a repeated window; windows are judged on the texts as they came.
 
-    Adds ``n_words``, ``n_removed`` and ``kept_text`` (the words kept, joined by single spaces) to
-    ``doc_id``. Null texts have no words. Rows that share a ``doc_id`` share their removals; a null
-    ``doc_id`` marks repeats elsewhere but keeps its own words. ``sketch_bits`` sets the size of
-    the sketch that every worker holds (2**bits / 4 bytes); a corpus too large for it costs more
-    exact grouping, not missed repeats.
+    Returns every row with its columns, the new ``text`` and, last, ``words_before`` and
+    ``words_removed``. Where words go, those kept are joined by single spaces; other texts stay as
+    they are, null ones too. Rows that share a ``doc_id`` share their removals; rows without one
+    mark repeats elsewhere but keep their own words. ``sketch_bits`` sets the size of the sketch that
+    every worker holds (2**bits / 4 bytes); a corpus too large for it costs more exact grouping,
+    not missed repeats.
     """
-    removed = repeated_windows(documents, width, sketch_bits).groupBy("doc_id").agg(F.collect_list("at").alias("at"))
-    joined = documents.select("doc_id", "text").join(removed, "doc_id", "left")
+    removed = repeated_windows(documents, width, sketch_bits).groupBy("doc_id").agg(F.collect_list("at").alias("window starts"))
+    joined = documents.join(removed, "doc_id", "left").select(*documents.columns, "window starts")
+    place = documents.columns.index("text")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows = []
-            for text, at in zip(batch["text"], batch["at"]):
-                kept = (text.as_py() or "").encode().split()
-                n = len(kept)
-                if at.is_valid:
-                    starts = at.values.to_numpy()
-                    edges = np.bincount(starts[starts < n], minlength=n + 1) - np.bincount(np.minimum(starts + width, n), minlength=n + 1)
-                    kept = [kept[k] for k in np.flatnonzero(np.cumsum(edges[:n]) <= 0)]
-                rows.append((n, n - len(kept), b" ".join(kept)))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns[:2], columns[2].cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept_text"])
+            texts, before, gone = [], [], []
+            for text, starts in zip(batch["text"].to_pylist(), batch["window starts"]):
+                n, kept = kept_words(text, starts.values.to_numpy() if starts.is_valid else None, width)
+                texts.append(text if n == len(kept) else b" ".join(kept).decode())
+                before.append(n)
+                gone.append(n - len(kept))
+            columns = [*batch.columns[:-1], pa.array(before, pa.int64()), pa.array(gone, pa.int64())]
+            columns[place] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "words_before", "words_removed"])
 
-    return joined.mapInArrow(rewrite, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+    counts = StructType([StructField("words_before", LongType()), StructField("words_removed", LongType())])
+    return joined.mapInArrow(rewrite, StructType([*documents.schema.fields, *counts.fields]))
 
 
 def passage_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove passages of 35 words or more that repeat anywhere in the documents; return counts and checksums."""
-    kept = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    kept = remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    white = " \t\n\x0b\f\r"
+    words = F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), white, " " * len(white)), " "), "")
+    return kept.select(
+        "doc_id", F.col("words_before").alias("n_words"), F.col("words_removed").alias("n_removed"), F.sha2(F.array_join(words, " "), 256).alias("kept_sha256")
+    )

@@ -259,6 +259,12 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
     return members.join(linked, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component_id")).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
 
 
+def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without those that link, directly or not, with one of a smaller ``doc_id``."""
+    linked = near_copies(documents, width, percent)
+    return documents.join(linked.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+
+
 def shingle_counts(documents: DataFrame, width: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
