@@ -70,7 +70,7 @@ def similar_pairs(lines: DataFrame, pairs: DataFrame, similarity: float) -> Data
 
 
 def removed_lines(documents: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id`` and ``removed``, the numbers of the lines that repeat an earlier one."""
+    """``doc_id`` and ``removed lines``, the numbers of the lines that repeat an earlier one."""
     lines = text_lines(documents)
     places = stored(lines.select("doc_id", "at", F.xxhash64("line").alias("id")), "line-places")
     grouped = stored(components(similar_pairs(lines, candidate_pairs(lines), similarity)), "line-groups")
@@ -78,23 +78,23 @@ def removed_lines(documents: DataFrame, similarity: float) -> DataFrame:
     places = places.select("doc_id", "at", F.coalesce("component", "id").alias("component"))
     firsts = places.groupBy("component").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = places.join(firsts, "component").where(F.struct("doc_id", "at") != F.col("first"))
-    return repeats.groupBy("doc_id").agg(F.collect_set("at").alias("removed"))
+    return repeats.groupBy("doc_id").agg(F.collect_set("at").alias("removed lines"))
 
 
 def remove_similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep one line of each group of equal or similar lines, the first by ``doc_id`` and place.
 
-    Returns every row with its columns, the new ``text`` and, last, ``removed``: the numbers of the
-    lines taken out, or null. Blank lines stay; lines shorter than a shingle match only equal ones.
+    Returns every row with its columns, the new ``text`` and, last, ``removed lines``: the numbers of
+    the lines taken out, or null. Blank lines stay; lines shorter than a shingle match only equal ones.
     A null text stays null. Rows without ``doc_id`` keep their lines; rows that share one share
     their removals. Lines are told apart by a 64-bit hash.
     """
     parts = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed lines"))
     text = F.array_join(F.transform(F.array(parts), lambda p: F.transform(kept, lambda at: F.get(p, at)))[0], "\n")
     joined = documents.join(removed_lines(documents.select("doc_id", "text"), similarity), "doc_id", "left")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(text).alias("text")
-    return joined.select(*[text if name == "text" else name for name in documents.columns], "removed")
+    text = F.when(F.col("removed lines").isNull(), F.col("text")).otherwise(text).alias("text")
+    return joined.select(*[text if name == "text" else name for name in documents.columns], "removed lines")
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,6 +104,6 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select(
         "doc_id",
         F.when(F.col("text").isNull(), 0).otherwise(left).cast("bigint").alias("n_lines"),
-        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("bigint").alias("n_removed"),
+        F.when(F.col("removed lines").isNull(), 0).otherwise(F.size("removed lines")).cast("bigint").alias("n_removed"),
         "text",
     )
