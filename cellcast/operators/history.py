@@ -83,7 +83,8 @@ def _weekday_means(suffix: str) -> list[Column]:
 
 def corrected_skew(n: Column, raw_skew: Column, lo: Column, hi: Column) -> Column:
     """Bias-corrected sample skew sqrt(n(n-1))/(n-2) * g1; null below three rows, 0 if constant."""
-    factor = F.sqrt(n * (n - 1)) / (n - 2)
+    size = n.cast("double")  # the product of two large counts overflows a long
+    factor = F.sqrt(size * (size - 1)) / (size - 2)
     return F.when(n < 3, F.lit(None).cast("double")).when(hi == lo, F.lit(0.0)).otherwise(raw_skew * factor)
 
 
@@ -91,7 +92,6 @@ def cell_profile(
     hist: DataFrame,
     calendar: Calendar = DEFAULT_CALENDAR,
     quantiles: bool = True,
-    quantile_table: DataFrame | None = None,
 ) -> DataFrame:
     """One row per cell: distribution of its demand, recent window, weekdays and history count."""
     d = F.col("demand")
@@ -119,9 +119,7 @@ def cell_profile(
     ).drop("_skew")
     if not quantiles:
         return stats
-    qs = quantile_table
-    if qs is None:
-        qs = exact_quantiles(hist, ["geohash"], "demand", CELL_QUANTILES)
+    qs = exact_quantiles(hist, ["geohash"], "demand", CELL_QUANTILES)
     return stats.join(qs, "geohash").withColumn("hgeo_iqr", F.col("hgeo_q75") - F.col("hgeo_q25"))
 
 
@@ -129,7 +127,6 @@ def cell_clock_profile(
     hist: DataFrame,
     calendar: Calendar = DEFAULT_CALENDAR,
     median: bool = True,
-    median_table: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (cell, exact clock text): full and recent statistics."""
     d = F.col("demand")
@@ -143,9 +140,7 @@ def cell_clock_profile(
     ).withColumn("trend_gts", F.col("recent_gts_mean") - F.col("hgts_mean"))
     if not median:
         return stats
-    med = median_table
-    if med is None:
-        med = exact_quantiles(hist, ["geohash", "clock"], "demand", {"hgts_med": 0.5})
+    med = exact_quantiles(hist, ["geohash", "clock"], "demand", {"hgts_med": 0.5})
     return stats.join(med, ["geohash", "clock"])
 
 
@@ -153,7 +148,6 @@ def cell_hour_profile(
     hist: DataFrame,
     calendar: Calendar = DEFAULT_CALENDAR,
     median: bool = True,
-    median_table: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (cell, hour): full, recent and per-weekday statistics."""
     d = F.col("demand")
@@ -174,31 +168,10 @@ def cell_hour_profile(
     )
     if not median:
         return stats
-    med = median_table
-    if med is None:
-        med = exact_quantiles(hist, ["geohash", "hour"], "demand", {"hgh_med": 0.5})
+    med = exact_quantiles(hist, ["geohash", "hour"], "demand", {"hgh_med": 0.5})
     return stats.join(med, ["geohash", "hour"])
 
 
-def fused_quantiles(hist: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Cell quantiles, cell x clock medians and cell x hour medians from one quantile pass.
-
-    The three grains are stacked with a grain tag (unused key columns hold a value no reading
-    has), so the bucketed ranking runs once instead of three times.
-    """
-    d = F.col("demand")
-    stacked = (
-        hist.select(F.lit("geo").alias("_grain"), "geohash", F.lit("").alias("clock"), F.lit(-1).alias("hour"), d)
-        .unionByName(hist.select(F.lit("gts").alias("_grain"), "geohash", "clock", F.lit(-1).alias("hour"), d))
-        .unionByName(hist.select(F.lit("gh").alias("_grain"), "geohash", F.lit("").alias("clock"), "hour", d))
-    )
-    qs = exact_quantiles(stacked, ["_grain", "geohash", "clock", "hour"], "demand", CELL_QUANTILES)
-    cell = qs.where(F.col("_grain") == "geo").select("geohash", *CELL_QUANTILES)
-    cell_clock = qs.where(F.col("_grain") == "gts").select("geohash", "clock", F.col("hgeo_med").alias("hgts_med"))
-    cell_hour = qs.where(F.col("_grain") == "gh").select("geohash", "hour", F.col("hgeo_med").alias("hgh_med"))
-    return cell, cell_clock, cell_hour
-
-
 def cell_slot_profile(hist: DataFrame) -> DataFrame:
     d = F.col("demand")
     return hist.groupBy("geohash", "slot").agg(F.avg(d).alias("hgs_mean"), F.stddev_samp(d).alias("hgs_std"))

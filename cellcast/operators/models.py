@@ -6,8 +6,7 @@ learning rate 0.025, at most 6000 rounds and stop after 400 rounds without held-
 
 MLlib's ``GBTRegressor`` has no leaf-count cap, no L1/L2 leaf penalties and samples features
 per node rather than per tree; the presets keep every setting MLlib has. Its cost per round is
-one distributed job per tree level, so jobs pass a ``round_budget`` that caps the rounds
-actually trained (see the README).
+one distributed job per tree level; ``max_rounds`` lowers the limit for a trial run.
 
 Cross-fitting trains one model per fold on the other folds; a labelled row is only ever
 predicted by the model of its own fold, which never saw its cell. Scoring rows get the mean of
@@ -29,7 +28,7 @@ class BoostedPreset:
     name: str
     max_depth: int
     min_rows_per_leaf: int
-    max_bins: int = 64
+    max_bins: int = 255
     row_fraction: float = 1.0
     feature_fraction: str = "all"
     learning_rate: float = 0.025
@@ -62,8 +61,7 @@ PRESETS = {
     ),
 }
 
-# Rounds trained per fold model by the registered jobs (the presets allow up to 6000).
-ROUND_BUDGET = 40
+FIRST_ROUNDS = 500
 
 
 def self_training_preset(name: str, seed: int = 43) -> BoostedPreset:
@@ -126,26 +124,32 @@ class CrossFit:
 def cross_fit(
     matrix: DataFrame,
     preset: BoostedPreset,
-    round_budget: int = ROUND_BUDGET,
+    max_rounds: int | None = None,
     k: int = 5,
     label: str = "label",
 ) -> CrossFit:
     """Fit one model per fold on the other folds (``matrix``: part, Index, fold, label, features).
 
-    With patience, the held-out loss curve picks the rounds to keep; when that is fewer than
-    trained, the fold is refitted with that many rounds (MLlib boosting is deterministic for a
-    seed, so the refit is the truncated model).
+    Without ``max_rounds`` the preset's own limit holds. With patience, the held-out loss curve picks
+    the rounds to keep. A fit can't be resumed, so training starts with a few hundred rounds and
+    doubles them until patience runs out or the limit is reached; the fold is then refitted with
+    the rounds kept (boosting is deterministic for a seed, so that is the truncated model).
     """
     train = matrix.where(F.col("part") == "train")
     score = matrix.where(F.col("part") == "score")
-    rounds = max(1, min(preset.max_rounds, round_budget))
+    limit = max(1, min(preset.max_rounds, max_rounds or preset.max_rounds))
 
     def fit_fold(fold: int) -> FoldFit:
         rest = train.where(F.col("fold") != fold)
         held = train.where(F.col("fold") == fold)
-        model = preset.estimator(rounds, label=label).fit(rest)
-        curve = list(model.evaluateEachIteration(held, "squared")) if preset.patience is not None else []
-        keep = best_round(curve, preset.patience) if curve else rounds
+        rounds = limit if preset.patience is None else min(limit, FIRST_ROUNDS)
+        while True:
+            model = preset.estimator(rounds, label=label).fit(rest)
+            curve = list(model.evaluateEachIteration(held, "squared")) if preset.patience is not None else []
+            keep = best_round(curve, preset.patience) if curve else rounds
+            if rounds == limit or rounds - keep >= preset.patience:
+                break
+            rounds = min(limit, 2 * rounds)
         if keep < rounds:
             model = preset.estimator(keep, label=label).fit(rest)
         return FoldFit(fold, model, rounds, keep, curve)
@@ -187,12 +191,12 @@ def fold_average(models: list[GBTRegressionModel], rows: DataFrame) -> DataFrame
 
 
 def fit_on_folds(
-    matrix: DataFrame, preset: BoostedPreset, rounds: int, k: int = 5, label: str = "label"
+    matrix: DataFrame, preset: BoostedPreset, rounds: int | None = None, k: int = 5, label: str = "label"
 ) -> list[GBTRegressionModel]:
-    """One model per fold, each trained on the other folds with a fixed number of rounds."""
+    """One model per fold, each trained on the other folds with ``rounds``, or else the preset's limit."""
 
     def fit_fold(fold: int) -> GBTRegressionModel:
-        return preset.estimator(rounds, label=label).fit(matrix.where(F.col("fold") != fold))
+        return preset.estimator(rounds or preset.max_rounds, label=label).fit(matrix.where(F.col("fold") != fold))
 
     with ThreadPoolExecutor(max_workers=k) as pool:
         return list(pool.map(fit_fold, range(k)))

@@ -43,13 +43,13 @@ def exact_quantiles(
     bucket = F.least(F.greatest(scaled, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
     base = df.select(*keys, F.col(value).cast("double").alias("_q_v")).where(v.isNotNull())
-    # One shuffle on (group, bucket) serves the value counts, the bucket totals and the join of
-    # counts with the wanted ranks below: all three are clustered by (group, bucket).
+    # Equal values are counted before anything is shuffled, so a hot group sends a row for each
+    # value and task. The counts, dealt by (group, bucket), then serve the totals and the join below.
     counts = (
         base.withColumn("_q_b", bucket)
-        .repartition(*keys, "_q_b")
         .groupBy(*keys, "_q_b", "_q_v")
         .agg(F.count(F.lit(1)).alias("_q_c"))
+        .repartition(*keys, "_q_b")
     )
 
     group_window = Window.partitionBy(*keys) if keys else Window.partitionBy()

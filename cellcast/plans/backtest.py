@@ -45,7 +45,7 @@ def backtest_pair(
     raw: DataFrame,
     d: int,
     preset: M.BoostedPreset,
-    round_budget: int,
+    max_rounds: int | None,
     out_dir: str,
 ) -> tuple:
     calendar = Calendar(history_end=d - 1, lag_day=d, forecast_day=d + 1)
@@ -55,7 +55,7 @@ def backtest_pair(
     truth = usable.where(F.col("day") == d + 1).select(F.col("obs_id").alias("Index"), F.col("demand").alias("y"))
     feats = write_table(FT.build_features(raw, labelled, scoring, calendar), f"{out_dir}/d={d}/features")
     matrix = FT.assemble(feats).withColumn("label", F.col("demand")).cache()
-    fit = M.cross_fit(matrix, preset, round_budget)
+    fit = M.cross_fit(matrix, preset, max_rounds)
     held = fit.heldout.join(matrix.select("Index", "label").where(F.col("label").isNotNull()), "Index")
     heldout_r2 = held.agg(r2(F.col("label"), F.col("prediction"))).first()[0]
     fwd = fit.scored.join(truth, "Index").agg(F.count(F.lit(1)), r2(F.col("y"), F.col("prediction"))).first()
@@ -69,12 +69,12 @@ def model_backtest(
     tables_dir: str,
     days: Sequence[int] = (45, 46),
     preset_name: str = "full",
-    round_budget: int = M.ROUND_BUDGET,
+    max_rounds: int | None = None,
 ) -> DataFrame:
     """Per day pair: rows trained and scored, held-out R^2 of the cross-fit and forward R^2."""
     raw = tables.demand_history(spark, tables_dir)
     out_dir = run_folder(spark, "model_backtest")
-    rows = [backtest_pair(spark, raw, d, M.PRESETS[preset_name], round_budget, out_dir) for d in days]
+    rows = [backtest_pair(spark, raw, d, M.PRESETS[preset_name], max_rounds, out_dir) for d in days]
     return spark.createDataFrame(
         rows, "d int, preset string, n_train bigint, n_scored bigint, heldout_r2 double, forward_r2 double"
     )

@@ -44,9 +44,9 @@ class ModelInputs:
         return cls(feats, matrix, labelled, scoring, out_dir)
 
 
-def run_cross_fit(inputs: ModelInputs, preset_name: str, round_budget: int = M.ROUND_BUDGET) -> M.CrossFit:
+def run_cross_fit(inputs: ModelInputs, preset_name: str, max_rounds: int | None = None) -> M.CrossFit:
     """Cross-fit one preset; keep the five fold models and write the forecasts in stored layout."""
-    fit = M.cross_fit(inputs.matrix, M.PRESETS[preset_name], round_budget)
+    fit = M.cross_fit(inputs.matrix, M.PRESETS[preset_name], max_rounds)
     for fold in fit.folds:
         fold.model.write().save(f"{inputs.out_dir}/models/{preset_name}/fold={fold.fold}")
     written = write_table(fit.forecast_rows(), f"{inputs.out_dir}/forecasts/{preset_name}")
@@ -63,9 +63,9 @@ def run_cross_fit(inputs: ModelInputs, preset_name: str, round_budget: int = M.R
 
 
 def _cross_fit_job(preset_name: str):
-    def job(spark: SparkSession, tables_dir: str, round_budget: int = M.ROUND_BUDGET) -> DataFrame:
+    def job(spark: SparkSession, tables_dir: str, max_rounds: int | None = None) -> DataFrame:
         inputs = ModelInputs.build(spark, tables_dir, f"cross_fit_{preset_name}")
-        return run_cross_fit(inputs, preset_name, round_budget).predictions()
+        return run_cross_fit(inputs, preset_name, max_rounds).predictions()
 
     job.__name__ = f"cross_fit_{preset_name}"
     job.__doc__ = (
@@ -79,12 +79,12 @@ cross_fit_deep_trees = _cross_fit_job("deep")
 cross_fit_stochastic_trees = _cross_fit_job("stochastic")
 
 
-def early_stopping_rounds(spark: SparkSession, tables_dir: str, round_budget: int = M.ROUND_BUDGET) -> DataFrame:
+def early_stopping_rounds(spark: SparkSession, tables_dir: str, max_rounds: int | None = None) -> DataFrame:
     """Per preset and fold: rounds trained, rounds kept (best held-out round) and its held-out MSE."""
     inputs = ModelInputs.build(spark, tables_dir, "early_stopping")
     rows = []
     for name in BASE_MODELS:
-        fit = M.cross_fit(inputs.matrix, M.PRESETS[name], round_budget)
+        fit = M.cross_fit(inputs.matrix, M.PRESETS[name], max_rounds)
         for f in fit.folds:
             best = f.heldout_curve[f.rounds_kept - 1] if f.heldout_curve else None
             rows.append((name, f.fold, f.rounds_trained, f.rounds_kept, M.PRESETS[name].patience, best))
@@ -94,11 +94,11 @@ def early_stopping_rounds(spark: SparkSession, tables_dir: str, round_budget: in
 
 
 def top_feature_importance(
-    spark: SparkSession, tables_dir: str, k: int = 30, round_budget: int = M.ROUND_BUDGET
+    spark: SparkSession, tables_dir: str, k: int = 30, max_rounds: int | None = None
 ) -> DataFrame:
     """The 30 most important features of the full preset's fold-4 model."""
     inputs = ModelInputs.build(spark, tables_dir, "feature_importance")
-    fit = M.cross_fit(inputs.matrix, M.PRESETS["full"], round_budget)
+    fit = M.cross_fit(inputs.matrix, M.PRESETS["full"], max_rounds)
     last = next(f for f in fit.folds if f.fold == 4)
     ranked = M.feature_importance(last.model, list(FT.FEATURE_COLUMNS), k)
     return spark.createDataFrame(ranked, "rank int, feature string, importance double")
@@ -117,7 +117,7 @@ def _ensemble_from(inputs: ModelInputs, names=BASE_MODELS) -> EnsembleInputs:
 def self_train(
     inputs: ModelInputs,
     best: DataFrame,
-    rounds: int = M.ROUND_BUDGET,
+    rounds: int | None = None,
     presets=("full", "deep"),
     weights=(0.55, 0.45),
     best_weight: float = 0.6,
@@ -152,11 +152,11 @@ def self_train(
     )
 
 
-def self_training_forecast(spark: SparkSession, tables_dir: str, round_budget: int = M.ROUND_BUDGET) -> DataFrame:
+def self_training_forecast(spark: SparkSession, tables_dir: str, max_rounds: int | None = None) -> DataFrame:
     """Self-training on the stored forecasts' best candidate; writes the pseudo and final files."""
     inputs = ModelInputs.build(spark, tables_dir, "self_training")
     best = EnsembleInputs.read(spark, tables_dir).best()
-    mixed = write_table(self_train(inputs, best, round_budget), f"{inputs.out_dir}/self_training")
+    mixed = write_table(self_train(inputs, best, max_rounds), f"{inputs.out_dir}/self_training")
     files = mixed.select(F.lit("pseudo").alias("file"), "Index", F.col("pseudo_blend").alias("demand")).unionByName(
         mixed.select(F.lit("final").alias("file"), "Index", F.col("final_mix").alias("demand"))
     )
@@ -164,18 +164,18 @@ def self_training_forecast(spark: SparkSession, tables_dir: str, round_budget: i
     return mixed
 
 
-def forecast_end_to_end(spark: SparkSession, tables_dir: str, round_budget: int = M.ROUND_BUDGET) -> DataFrame:
+def forecast_end_to_end(spark: SparkSession, tables_dir: str, max_rounds: int | None = None) -> DataFrame:
     """Features, three cross-fitted presets, blend, stack, best choice, self-training, eight
     prediction files; returns the scoreboard with the feature count."""
     inputs = ModelInputs.build(spark, tables_dir, "forecast_end_to_end")
     for name in BASE_MODELS:
-        run_cross_fit(inputs, name, round_budget)
+        run_cross_fit(inputs, name, max_rounds)
     ensemble = _ensemble_from(inputs)
     scores = write_table(ensemble.scores(), f"{inputs.out_dir}/scoreboard")
     long = ensemble.long()
     best = FC.best_forecast(scores, long)
     best = write_table(best, f"{inputs.out_dir}/best")
-    mixed = write_table(self_train(inputs, best, round_budget), f"{inputs.out_dir}/self_training")
+    mixed = write_table(self_train(inputs, best, max_rounds), f"{inputs.out_dir}/self_training")
     files = (
         long.select(F.col("candidate").alias("file"), "Index", clip(F.col("prediction")).alias("demand"))
         .unionByName(best.select(F.lit("best").alias("file"), "Index", "demand"))

@@ -71,16 +71,13 @@ def stable_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cellcast/{name}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a path, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system Spark can reach, sorted; none if it doesn't exist."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in files.listStatus(target)) if files.exists(target) else []
 
 
-def is_complete(path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its success marker exists)."""
-    local = local_path(path)
-    return local is not None and os.path.exists(os.path.join(local, "_SUCCESS"))
+    return "_SUCCESS" in list_folder(spark, path)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cellcast.config import DEFAULT_CALENDAR, Calendar
 from cellcast.operators import history as H
-from cellcast.session import is_complete, local_path, stable_folder
+from cellcast.session import is_complete, list_folder, stable_folder
 from cellcast.sources import schemas, tables
 from cellcast.sources.ingest import CLEAN_HISTORY_COLUMNS, reading_reason
 
@@ -40,9 +40,8 @@ def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = No
     reader = spark.readStream.schema(schemas.DEMAND_HISTORY)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    local = local_path(source)
-    if local is not None and os.path.isfile(local):
-        folder, name = os.path.split(source.rstrip("/"))
+    folder, name = os.path.split(source.rstrip("/"))
+    if list_folder(spark, source) == [name]:  # a file lists as itself
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
@@ -92,28 +91,25 @@ def stream_history_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_stream(spark, tables.table_path(tables_dir, "demand_history"))[0]
 
 
-def _snapshot_writer(root: str):
-    """foreachBatch sink: one complete snapshot per batch id, written once, never overwritten."""
+def _snapshot_writer(spark: SparkSession, root: str):
+    """foreachBatch sink: each batch is a complete snapshot in a folder of its own.
+
+    A replayed batch writes another attempt beside the first; both hold the same rows.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{root}/snapshots/batch={batch_id:012d}"
-        if is_complete(target):
-            return
-        if local_path(target) is not None and os.path.exists(local_path(target)):
-            target = f"{target}-retry-{uuid.uuid4().hex[:8]}"
-        batch.write.mode("errorifexists").parquet(target)
+        folder = f"batch={batch_id:012d}"
+        attempts = [name for name in list_folder(spark, f"{root}/snapshots") if name.startswith(folder)]
+        if not any(is_complete(spark, f"{root}/snapshots/{name}") for name in attempts):
+            batch.write.mode("errorifexists").parquet(f"{root}/snapshots/{folder}-{uuid.uuid4().hex[:8]}")
 
     return write
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    folder = local_path(f"{root}/snapshots")
-    if folder is None or not os.path.isdir(folder):
-        return None
-    done = sorted(d for d in os.listdir(folder) if is_complete(f"{root}/snapshots/{d}"))
-    if not done:
-        return None
-    return spark.read.parquet(f"{root}/snapshots/{done[-1]}")
+    folders = [f"{root}/snapshots/{name}" for name in list_folder(spark, f"{root}/snapshots")]
+    done = [folder for folder in folders if is_complete(spark, folder)]
+    return spark.read.parquet(done[-1]) if done else None
 
 
 def profile_stream(
@@ -136,7 +132,7 @@ def profile_stream(
     )
     query = (
         profile.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(root))
+        .foreachBatch(_snapshot_writer(spark, root))
         .option("checkpointLocation", f"{root}/_checkpoints/profile")
         .trigger(availableNow=True)
         .start()

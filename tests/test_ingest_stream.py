@@ -25,11 +25,16 @@ def test_split_is_disjoint_and_covering(spark, odd):
     assert quarantine.where(F.col("reason").isNull()).count() == 0
 
 
-def test_ingest_rerun_reuses_the_completed_tables(spark, odd):
-    first = I.ingest_history(spark, odd)
-    second = I.ingest_history(spark, odd)
-    assert first.inputFiles() == second.inputFiles()
-    assert first.where(F.col("day") > 47).count() > 0
+def test_ingest_again_after_the_feed_grew(spark, odd, tmp_path):
+    feed = tables.demand_history(spark, odd)
+    half = F.pmod(F.col("obs_id"), F.lit(2)) == 0
+    feed.where(half).write.parquet(str(tmp_path / "demand_history.parquet"))
+    first = I.ingest_history(spark, str(tmp_path))
+    before = first.count()
+    feed.where(~half).write.mode("append").parquet(str(tmp_path / "demand_history.parquet"))
+    second = I.ingest_history(spark, str(tmp_path))
+    assert before == first.count() < second.count() == I.split_readings(feed)[0].count()
+    assert second.where(F.col("day") > 47).count() > 0
 
 
 def test_competition_rows_quarantine_bad_clocks(spark, odd):

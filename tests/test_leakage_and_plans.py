@@ -65,3 +65,17 @@ def test_feature_table_shape_and_plan(spark, sf001):
 def test_history_filter_reaches_the_scan(spark, sf001):
     plan = HJ.history(spark, sf001).select("geohash")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(day), LessThanOrEqual(day,47)" in plan
+
+
+def test_skew_of_a_cell_with_billions_of_readings(spark):
+    from cellcast.operators.history import corrected_skew
+
+    row = spark.range(1).select(corrected_skew(F.lit(4_000_000_000), F.lit(1.5), F.lit(0.0), F.lit(1.0)).alias("skew")).first()
+    assert abs(row["skew"] - 1.5) < 1e-6
+
+
+def test_forecasts_with_colliding_ids_all_stay(spark):
+    from cellcast.operators.forecasts import unique_forecasts
+
+    rows = [(1, "full", "oof", 7, 0), (1, "full", "oof", 7, 0), (1, "deep", "oof", 9, 2)]
+    assert unique_forecasts(spark.createDataFrame(rows, "forecast_id long, model string, kind string, row_id long, fold int")).count() == 2

@@ -25,7 +25,7 @@ def inputs(spark, sf001):
 
 def test_cross_fit_laws(inputs):
     preset = M.PRESETS["stochastic"]
-    fit = M.cross_fit(inputs.matrix, preset, round_budget=6)
+    fit = M.cross_fit(inputs.matrix, preset, max_rounds=6)
     held = fit.heldout.toPandas()
     train = inputs.matrix.where(F.col("part") == "train").select("Index", "geohash", "fold").toPandas()
     assert len(held) == len(train) and held.Index.is_unique
@@ -41,12 +41,12 @@ def test_cross_fit_laws(inputs):
     by_fold = fit.scored_by_fold.toPandas()
     mean = by_fold.groupby("Index").prediction.mean()
     assert (abs(scored.set_index("Index").prediction.sort_index() - mean.sort_index()) < 1e-12).all()
-    again = M.cross_fit(inputs.matrix, preset, round_budget=6).heldout.toPandas()
+    again = M.cross_fit(inputs.matrix, preset, max_rounds=6).heldout.toPandas()
     assert (held.sort_values("Index").prediction.to_numpy() == again.sort_values("Index").prediction.to_numpy()).all()
 
 
 def test_importances(inputs):
-    fit = M.cross_fit(inputs.matrix, M.PRESETS["full"], round_budget=4)
+    fit = M.cross_fit(inputs.matrix, M.PRESETS["full"], max_rounds=4)
     ranked = M.feature_importance(fit.folds[4].model, list(FT.FEATURE_COLUMNS))
     assert len(ranked) == 30 and len({r[1] for r in ranked}) == 30
     imps = [r[2] for r in ranked]
