@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cellcast.llm.tables import read_table, stored
+from cellcast.llm.tables import read_table
 from cellcast.llm.text import text_slices, window_hashes, words
 
 RUN = 8
@@ -122,9 +122,9 @@ def repeated_windows(documents: DataFrame, width: int, bits: int) -> DataFrame:
                 )
 
     found = documents.select("doc_id", "text").mapInArrow(candidates, "h1 bigint, h2 bigint, doc_id bigint, at int")
-    found = stored(found, "windows")
-    repeated = found.groupBy("h1", "h2").count().where("count > 1").select("h1", "h2")
-    return found.join(repeated, ["h1", "h2"]).select("doc_id", "at")
+    # One shuffle of the candidates counts and marks them; rows of equal windows stream past, spilling if many.
+    same = Window.partitionBy("h1", "h2")
+    return found.withColumn("times", F.count("*").over(same)).where("times > 1").select("doc_id", "at")
 
 
 def kept_words(text: str | None, starts: np.ndarray | None, width: int) -> tuple[int, list[bytes]]:
