@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -121,6 +122,13 @@ class SegmentBpe:
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(1)
+def rank_cache(rank_file: str) -> tuple[SegmentBpe, PieceCache]:
+    """A worker's encoder and its cache, kept from task to task."""
+    bpe = SegmentBpe(rank_file)
+    return bpe, PieceCache(bpe.encode_texts)
+
+
 def encode_documents(documents: DataFrame, rank_file: str, with_ids: bool = True) -> DataFrame:
     """Encode every whole text and decode its ids again.
 
@@ -132,8 +140,7 @@ def encode_documents(documents: DataFrame, rank_file: str, with_ids: bool = True
     kinds |= {"ids": pa.list_(pa.int64())} if with_ids else {}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = SegmentBpe(rank_file)
-        cache = PieceCache(bpe.encode_texts)
+        bpe, cache = rank_cache(rank_file)
         for batch in text_slices(batches):
             ids = cache.ids(batch["text"].to_pylist())
             columns = [

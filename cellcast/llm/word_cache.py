@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import chain
 
 #: A space that isn't followed by a word: such runs of white space stay whole.
@@ -46,8 +47,9 @@ class PieceCache:
         return [head + b"".join(map(self.new.__getitem__, pieces)) for head, pieces in zip(heads, cut)]
 
 
+@lru_cache(1)
 def library_cache(tokenizer_file: str) -> PieceCache:
-    """A cache over a tokenizers file; the text of special tokens counts as ordinary text."""
+    """A worker's cache over a tokenizers file, kept from task to task; special tokens' text is ordinary text."""
     import os
     from array import array
 

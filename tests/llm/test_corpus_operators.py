@@ -97,7 +97,7 @@ def test_piece_cache_forgets_but_stays_right():
     whole = cache.ids(texts())
     cache.limit = 50
     assert [cache.ids([text])[0] for text in texts()] == whole
-    cache.limit = 5_000_000
+    cache.limit = 3_000_000
 
 
 def test_packing_holds_every_piece_once(documents, nothing):
