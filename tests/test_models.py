@@ -57,6 +57,6 @@ def test_importances(inputs):
 def test_full_preset_quality_with_many_rows(spark, data_root):
     inputs = ModelInputs.build(spark, f"{data_root}/sf0.1", "test_quality")
     assert inputs.matrix.where(F.col("part") == "train").count() >= 5000
-    fit = M.cross_fit(inputs.matrix, M.PRESETS["full"])
+    fit = M.cross_fit(inputs.matrix, M.PRESETS["full"], max_rounds=40)
     score = fit.heldout.join(inputs.matrix.select("Index", "label"), "Index").agg(r2(F.col("label"), F.col("prediction")))
     assert score.first()[0] >= 0.8
