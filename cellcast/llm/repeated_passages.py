@@ -101,39 +101,71 @@ def repeated_cells(documents: DataFrame, width: int, bits: int) -> list[np.ndarr
     return rows
 
 
+def settled_apart(h1: np.ndarray, h2: np.ndarray, row: np.ndarray, at: np.ndarray, doc_ids: pa.Array) -> pa.RecordBatch:
+    """One row a window, to be grouped by its hashes; those beyond the second of a kind go as runs without ``h2``.
+
+    Two of a kind already show that a window is repeated, so a passage in a third of all documents
+    costs its group two rows a call. Runs have a serial number as ``h1``, which spreads them.
+    """
+    order = np.lexsort((h2, h1))
+    third = np.zeros(len(h1), bool)
+    third[order[2:]] = (h1[order[2:]] == h1[order[:-2]]) & (h2[order[2:]] == h2[order[:-2]])
+    rest, few = np.flatnonzero(third), np.flatnonzero(~third)
+    begins = np.flatnonzero(np.concatenate(([True], (np.diff(row[rest]) != 0) | (np.diff(at[rest]) != 1)))[: len(rest)])
+    lengths = np.diff(np.append(begins, len(rest)))
+    lead = np.concatenate((few, rest[begins]))
+    counted = np.arange(len(lead)) < len(few)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate((h1[few], np.arange(len(begins))))),
+            pa.array(h2[lead], mask=~counted),
+            doc_ids.take(pa.array(row[lead])),
+            pa.array(at[lead].astype(np.int32)),
+            pa.array(np.concatenate((np.ones(len(few)), lengths)).astype(np.int32)),
+        ],
+        names=["h1", "h2", "doc_id", "at", "n"],
+    )
+
+
 def repeated_windows(documents: DataFrame, width: int, bits: int) -> DataFrame:
-    """``doc_id`` and ``at``, the first word, of every window whose words also start anywhere else."""
+    """Runs of windows whose words also start anywhere else: ``doc_id``, first word ``at`` of the first one, number ``n``."""
     sketch = documents.sparkSession.sparkContext.broadcast(repeated_cells(documents, width, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, doc_ids, rows, size = [], [], 0, 0
         for batch in text_slices(batches):
             windows = Windows(batch["text"], width)
             maybe = np.ones(len(windows.at), bool)
-            for row, own in zip(sketch.value, cells(windows.key, bits) if len(windows.at) else ()):
-                maybe &= (row[own >> 3] >> (7 - (own & 7)) & 1).astype(bool)
+            for cell_bits, own in zip(sketch.value, cells(windows.key, bits) if len(windows.at) else ()):
+                maybe &= (cell_bits[own >> 3] >> (7 - (own & 7)) & 1).astype(bool)
             at = windows.at[maybe].astype(np.int64)
             if len(at):
                 owner = windows.owner[at]
                 first = np.searchsorted(windows.owner, np.arange(batch.num_rows))
                 both = [window_hashes(windows.hashes, width, base)[at].view(np.int64) for base in BASES[1:]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(both[0]), pa.array(both[1]), batch["doc_id"].take(pa.array(owner)), pa.array((at - first[owner]).astype(np.int32))],
-                    names=["h1", "h2", "doc_id", "at"],
-                )
+                found.append((*both, owner + rows, at - first[owner]))
+                doc_ids.append(batch["doc_id"])
+                rows, size = rows + batch.num_rows, size + len(at)
+            if size > 1_000_000:
+                yield settled_apart(*map(np.concatenate, zip(*found)), pa.concat_arrays(doc_ids))
+                found, doc_ids, rows, size = [], [], 0, 0
+        if size:
+            yield settled_apart(*map(np.concatenate, zip(*found)), pa.concat_arrays(doc_ids))
 
-    found = documents.select("doc_id", "text").mapInArrow(candidates, "h1 bigint, h2 bigint, doc_id bigint, at int")
-    # One shuffle of the candidates counts and marks them; rows of equal windows stream past, spilling if many.
+    found = documents.select("doc_id", "text").mapInArrow(candidates, "h1 bigint, h2 bigint, doc_id bigint, at int, n int")
+    # One shuffle of the candidates counts and marks them.
     same = Window.partitionBy("h1", "h2")
-    return found.withColumn("times", F.count("*").over(same)).where("times > 1").select("doc_id", "at")
+    return found.withColumn("times", F.count("*").over(same)).where("h2 is null or times > 1").select("doc_id", "at", "n")
 
 
-def kept_words(text: str | None, starts: np.ndarray | None, width: int) -> tuple[int, list[bytes]]:
-    """The number of words of a text, and those outside the windows that begin at ``starts``."""
+def kept_words(text: str | None, runs: pa.StructArray | None, width: int) -> tuple[int, list[bytes]]:
+    """The number of words of a text, and those outside the windows in ``runs``."""
     found = (text or "").encode().split()
-    if starts is None:
+    if runs is None:
         return len(found), found
     n = len(found)
-    edges = np.bincount(starts[starts < n], minlength=n + 1) - np.bincount(np.minimum(starts + width, n), minlength=n + 1)
+    starts, sizes = (runs.field(name).to_numpy() for name in ("at", "n"))
+    edges = np.bincount(np.minimum(starts, n), minlength=n + 1) - np.bincount(np.minimum(starts + sizes - 1 + width, n), minlength=n + 1)
     return n, [found[k] for k in np.flatnonzero(np.cumsum(edges[:n]) <= 0)]
 
 
@@ -147,15 +179,15 @@ def remove_repeated_passages(documents: DataFrame, width: int = 35, sketch_bits:
     every worker holds (2**bits / 4 bytes); a corpus too large for it costs more exact grouping,
     not missed repeats.
     """
-    removed = repeated_windows(documents, width, sketch_bits).groupBy("doc_id").agg(F.collect_list("at").alias("window starts"))
-    joined = documents.join(removed, "doc_id", "left").select(*documents.columns, "window starts")
+    removed = repeated_windows(documents, width, sketch_bits).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("window runs"))
+    joined = documents.join(removed, "doc_id", "left").select(*documents.columns, "window runs")
     place = documents.columns.index("text")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts, before, gone = [], [], []
-            for text, starts in zip(batch["text"].to_pylist(), batch["window starts"]):
-                n, kept = kept_words(text, starts.values.to_numpy() if starts.is_valid else None, width)
+            for text, runs in zip(batch["text"].to_pylist(), batch["window runs"]):
+                n, kept = kept_words(text, runs.values if runs.is_valid else None, width)
                 texts.append(text if n == len(kept) else b" ".join(kept).decode())
                 before.append(n)
                 gone.append(n - len(kept))
