@@ -121,6 +121,29 @@ class CrossFit:
         )
 
 
+def fit_fold(train: DataFrame, preset: BoostedPreset, fold: int, max_rounds: int | None = None, label: str = "label") -> FoldFit:
+    """Fit the model of one fold on the other folds' rows.
+
+    Without ``max_rounds`` the preset's own limit holds. With patience, the held-out loss curve picks
+    the rounds to keep. A fit can't be resumed, so training starts with a few hundred rounds and
+    doubles them until patience runs out or the limit is reached; the fold is then refitted with
+    the rounds kept (boosting is deterministic for a seed, so that is the truncated model).
+    """
+    rest, held = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
+    limit = max(1, min(preset.max_rounds, max_rounds or preset.max_rounds))
+    rounds = limit if preset.patience is None else min(limit, FIRST_ROUNDS)
+    while True:
+        model = preset.estimator(rounds, label=label).fit(rest)
+        curve = list(model.evaluateEachIteration(held, "squared")) if preset.patience is not None else []
+        keep = best_round(curve, preset.patience) if curve else rounds
+        if rounds == limit or rounds - keep >= preset.patience:
+            break
+        rounds = min(limit, 2 * rounds)
+    if keep < rounds:
+        model = preset.estimator(keep, label=label).fit(rest)
+    return FoldFit(fold, model, rounds, keep, curve)
+
+
 def cross_fit(
     matrix: DataFrame,
     preset: BoostedPreset,
@@ -128,34 +151,12 @@ def cross_fit(
     k: int = 5,
     label: str = "label",
 ) -> CrossFit:
-    """Fit one model per fold on the other folds (``matrix``: part, Index, fold, label, features).
-
-    Without ``max_rounds`` the preset's own limit holds. With patience, the held-out loss curve picks
-    the rounds to keep. A fit can't be resumed, so training starts with a few hundred rounds and
-    doubles them until patience runs out or the limit is reached; the fold is then refitted with
-    the rounds kept (boosting is deterministic for a seed, so that is the truncated model).
-    """
+    """Fit one model per fold on the other folds (``matrix``: part, Index, fold, label, features)."""
     train = matrix.where(F.col("part") == "train")
     score = matrix.where(F.col("part") == "score")
-    limit = max(1, min(preset.max_rounds, max_rounds or preset.max_rounds))
-
-    def fit_fold(fold: int) -> FoldFit:
-        rest = train.where(F.col("fold") != fold)
-        held = train.where(F.col("fold") == fold)
-        rounds = limit if preset.patience is None else min(limit, FIRST_ROUNDS)
-        while True:
-            model = preset.estimator(rounds, label=label).fit(rest)
-            curve = list(model.evaluateEachIteration(held, "squared")) if preset.patience is not None else []
-            keep = best_round(curve, preset.patience) if curve else rounds
-            if rounds == limit or rounds - keep >= preset.patience:
-                break
-            rounds = min(limit, 2 * rounds)
-        if keep < rounds:
-            model = preset.estimator(keep, label=label).fit(rest)
-        return FoldFit(fold, model, rounds, keep, curve)
 
     with ThreadPoolExecutor(max_workers=k) as pool:
-        fits = list(pool.map(fit_fold, range(k)))
+        fits = list(pool.map(lambda fold: fit_fold(train, preset, fold, max_rounds, label), range(k)))
 
     heldout = None
     for fit in fits:

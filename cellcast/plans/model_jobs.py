@@ -98,8 +98,7 @@ def top_feature_importance(
 ) -> DataFrame:
     """The 30 most important features of the full preset's fold-4 model."""
     inputs = ModelInputs.build(spark, tables_dir, "feature_importance")
-    fit = M.cross_fit(inputs.matrix, M.PRESETS["full"], max_rounds)
-    last = next(f for f in fit.folds if f.fold == 4)
+    last = M.fit_fold(inputs.matrix.where(F.col("part") == "train"), M.PRESETS["full"], 4, max_rounds)
     ranked = M.feature_importance(last.model, list(FT.FEATURE_COLUMNS), k)
     return spark.createDataFrame(ranked, "rank int, feature string, importance double")
 

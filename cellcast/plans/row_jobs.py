@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellcast.config import DEFAULT_CALENDAR, TARGET_ENCODED_KEYS, Calendar
+from cellcast.functions.clock import weekday
 from cellcast.functions.encode import guarded_ratio, road_type_code, weather_code
 from cellcast.operators import encoding as E
 from cellcast.operators import folds as FO
 from cellcast.operators import frame as FR
-from cellcast.operators import history as H
 from cellcast.operators import lags as L
+from cellcast.operators import lookup as LK
 from cellcast.plans.history_jobs import HISTORY_CTE, history
 from cellcast.sources import tables
 
@@ -69,12 +70,12 @@ def history_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_profile_contrasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contrasts of a row's history means: cell x clock vs cell x hour, cell x hour vs cell and city."""
-    hist = history(spark, tables_dir)
+    sums = LK.demand_sums(history(spark, tables_dir), ["geohash", "clock", "hour"])
     frame = FR.with_time_features(_frame(spark, tables_dir)).withColumn("clock", F.col("timestamp"))
-    gts = hist.groupBy("geohash", "clock").agg(F.avg("demand").alias("gts"))
-    gh = hist.groupBy("geohash", "hour").agg(F.avg("demand").alias("gh"))
-    geo = hist.groupBy("geohash").agg(F.avg("demand").alias("geo"))
-    hh = hist.groupBy("hour").agg(F.avg("demand").alias("hh"))
+    gts = sums.groupBy("geohash", "clock").agg(LK.rolled_mean("gts"))
+    gh = sums.groupBy("geohash", "hour").agg(LK.rolled_mean("gh"))
+    geo = sums.groupBy("geohash").agg(LK.rolled_mean("geo"))
+    hh = sums.groupBy("hour").agg(LK.rolled_mean("hh"))
     out = (
         frame.join(gts, ["geohash", "clock"], "left")
         .join(gh, ["geohash", "hour"], "left")
@@ -93,9 +94,10 @@ def history_profile_contrasts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def same_weekday_features(spark: SparkSession, tables_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """History means of the row's cell (and cell x hour) on the lag day's weekday."""
-    hist = history(spark, tables_dir, calendar)
-    cell = H.cell_profile(hist, calendar, quantiles=False).select("geohash", "same_dow_geo")
-    cell_hour = H.cell_hour_profile(hist, calendar, median=False).select("geohash", "hour", "same_dow_gh")
+    same_weekday = history(spark, tables_dir, calendar).where(weekday(F.col("day")) == calendar.anchor_weekday)
+    sums = LK.demand_sums(same_weekday, ["geohash", "hour"])
+    cell = sums.groupBy("geohash").agg(LK.rolled_mean("same_dow_geo"))
+    cell_hour = sums.groupBy("geohash", "hour").agg(LK.rolled_mean("same_dow_gh"))
     frame = FR.with_time_features(_frame(spark, tables_dir))
     out = frame.join(cell, "geohash", "left").join(cell_hour, ["geohash", "hour"], "left")
     return out.select("part", "Index", "same_dow_geo", "same_dow_gh")

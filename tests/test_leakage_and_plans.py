@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellcast.operators import encoding as E
 from cellcast.operators import history as H
 from cellcast.operators import lags as L
+from cellcast.plans import evaluation as EV
 from cellcast.plans import features as FT
 from cellcast.plans import history_jobs as HJ
+from cellcast.plans import row_jobs as RJ
 from cellcast.plans.row_jobs import keyed_frame, training_rows_with_folds
 from cellcast.sources import tables
 from oracle import assert_same
@@ -67,6 +69,16 @@ def test_history_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(day), LessThanOrEqual(day,47)" in plan
 
 
+@pytest.mark.parametrize(
+    "job", [EV.history_lookup_forecast, EV.lookup_baselines, RJ.history_profile_contrasts, RJ.same_weekday_features], ids=lambda job: job.__name__
+)
+def test_lookups_read_the_feed_once(spark, sf001, job):
+    out = job(spark, sf001)
+    out.collect()
+    final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet [^\n]*demand_history", final)) == 1
+
+
 def test_skew_of_a_cell_with_billions_of_readings(spark):
     from cellcast.operators.history import corrected_skew
 
