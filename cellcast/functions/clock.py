@@ -62,16 +62,20 @@ def cyclic(value: Column, period: int) -> tuple[Column, Column]:
     return F.sin(angle), F.cos(angle)
 
 
+def _flag(condition: Column) -> Column:
+    return F.coalesce(condition, F.lit(False)).cast("int")
+
+
 def _between(hour: Column, lo: int, hi: int) -> Column:
-    return ((hour >= lo) & (hour <= hi)).cast("int")
+    return _flag((hour >= lo) & (hour <= hi))
 
 
 def daypart_flags(hour: Column) -> dict[str, Column]:
-    """0/1 flags for morning rush, evening rush, night and midday."""
+    """0/1 flags for morning rush, evening rush, night and midday; all 0 without an hour."""
     return {
         "is_rush_morning": _between(hour, *config.RUSH_MORNING_HOURS),
         "is_rush_evening": _between(hour, *config.RUSH_EVENING_HOURS),
-        "is_night": ((hour >= config.NIGHT_FROM_HOUR) | (hour <= config.NIGHT_UNTIL_HOUR)).cast("int"),
+        "is_night": _flag((hour >= config.NIGHT_FROM_HOUR) | (hour <= config.NIGHT_UNTIL_HOUR)),
         "is_midday": _between(hour, *config.MIDDAY_HOURS),
     }
 

@@ -27,3 +27,22 @@ def geohash_ordinal(geohash: Column, position: int) -> Column:
     """
     char = F.substring(geohash, position, 1)
     return F.coalesce(F.try_element_at(_alphabet_map(), char), F.lit(0)).cast("int")
+
+
+def is_cell(geohash: Column, length: int = 6) -> Column:
+    """True for exactly ``length`` characters of the geohash alphabet."""
+    return (F.length(geohash) == length) & (F.translate(geohash, config.GEOHASH_ALPHABET, "") == "")
+
+
+def grid_position(geohash: Column, length: int = 6) -> tuple[Column, Column]:
+    """Column (west to east) and row (south to north) of a valid cell in the grid of its size.
+
+    A character holds five bits that alternate between longitude and latitude, longitude first.
+    """
+    position = {"east": F.lit(0), "north": F.lit(0)}
+    for at in range(length):
+        value = F.position(F.substring(geohash, at + 1, 1), F.lit(config.GEOHASH_ALPHABET)) - 1
+        for bit in range(5):
+            axis = "east" if (5 * at + bit) % 2 == 0 else "north"
+            position[axis] = position[axis] * 2 + F.shiftright(value, 4 - bit).bitwiseAND(1)
+    return position["east"], position["north"]

@@ -88,3 +88,28 @@ def target_std_encode(
         out = out.join(_maybe_broadcast(stds, key), key, "left")
         out = out.withColumn(f"{key}_te_std", F.coalesce(F.col(f"{key}_te_std"), F.lit(0.0)))
     return out
+
+
+def oof_target_std_encode(
+    rows: DataFrame,
+    train: DataFrame,
+    keys: Sequence[str] = TARGET_ENCODED_KEYS,
+    label: str = "demand",
+    fold: str = "fold",
+    k: int = 5,
+) -> DataFrame:
+    """``rows`` plus ``<key>_te_std``: the key's label deviation over the folds other than the row's own.
+
+    Rows with a null ``fold`` get the deviation over all of ``train``; 0 if fewer than two rows count.
+    One aggregate per key holds the deviation without each fold, so no row is multiplied.
+    """
+    out = rows
+    for key in keys:
+        without = [F.stddev_samp(F.when(F.col(fold) != f, F.col(label))) for f in range(k)]
+        stds = train.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.array(*without, F.stddev_samp(label)).alias("_stds")
+        )
+        own = F.get("_stds", F.coalesce(F.col(fold), F.lit(k)))
+        out = out.join(_maybe_broadcast(stds, key), key, "left")
+        out = out.withColumn(f"{key}_te_std", F.coalesce(own, F.lit(0.0))).drop("_stds")
+    return out

@@ -181,6 +181,37 @@ def target_deviation_encoding(spark: SparkSession, tables_dir: str) -> DataFrame
     return out.select("part", "Index", *[f"{k}_te_std" for k in TARGET_ENCODED_KEYS])
 
 
+def leak_free_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features that see neither a row's own label nor other scoring rows.
+
+    Label deviations come from the other folds, frequencies and the temperature median from labelled
+    rows alone, and history means from the weekday of the row's own day.
+    """
+    labelled, scoring = tables.labelled_rows(spark, tables_dir), tables.scoring_rows(spark, tables_dir)
+    keyed = keyed_frame(labelled, scoring)
+    frame = keyed.join(FO.cell_folds(labelled.select("geohash")).select("geohash", "fold"), "geohash", "left")
+    frame = frame.withColumn("fold", F.when(F.col("part") == "train", F.col("fold")))
+    train = frame.where(F.col("part") == "train")
+    out = E.oof_target_std_encode(frame, train)
+
+    sums = LK.demand_sums(history(spark, tables_dir).withColumn("weekday", weekday(F.col("day"))), ["geohash", "hour", "weekday"])
+    out = out.withColumn("weekday", weekday(F.col("day")))
+    out = out.join(sums.groupBy("geohash", "weekday").agg(LK.rolled_mean("same_dow_geo")), ["geohash", "weekday"], "left")
+    cell_hour = sums.groupBy("geohash", "hour", "weekday").agg(LK.rolled_mean("same_dow_gh"))
+    out = out.join(cell_hour, ["geohash", "hour", "weekday"], "left")
+
+    labelled_keys = keyed.where(F.col("part") == "train")
+    for key in ("geohash", "geo_prefix4", "geo_prefix5"):
+        counts = labelled_keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        out = out.join(counts, key, "left").withColumn(f"{key}_freq", F.coalesce("_n", F.lit(0))).drop("_n")
+    out = out.join(F.broadcast(FR.temperature_median(labelled_keys)), how="left")
+    return out.select(
+        "part", "Index", *[f"{k}_te_std" for k in TARGET_ENCODED_KEYS], "same_dow_geo", "same_dow_gh",
+        "geohash_freq", "geo_prefix4_freq", "geo_prefix5_freq", F.log1p("geohash_freq").alias("log_geo_freq"),
+        F.coalesce("Temperature", "_temp_median").alias("Temperature"),
+    )
+
+
 def cold_start_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring cells (and rows) unseen in labelled rows or in history."""
     scoring = tables.scoring_rows(spark, tables_dir)
@@ -240,10 +271,10 @@ TIME_FEATURES_SQL = FRAME_CTE + """
 SELECT part, Index, hour, minute, time_slot,
        sin(2 * pi() * hour / 24) AS hour_sin, cos(2 * pi() * hour / 24) AS hour_cos,
        sin(2 * pi() * time_slot / 96) AS slot_sin, cos(2 * pi() * time_slot / 96) AS slot_cos,
-       CAST(hour BETWEEN 7 AND 10 AS INTEGER) AS is_rush_morning,
-       CAST(hour BETWEEN 16 AND 19 AS INTEGER) AS is_rush_evening,
-       CAST(hour >= 22 OR hour <= 5 AS INTEGER) AS is_night,
-       CAST(hour BETWEEN 11 AND 14 AS INTEGER) AS is_midday,
+       CAST(coalesce(hour BETWEEN 7 AND 10, false) AS INTEGER) AS is_rush_morning,
+       CAST(coalesce(hour BETWEEN 16 AND 19, false) AS INTEGER) AS is_rush_evening,
+       CAST(coalesce(hour >= 22 OR hour <= 5, false) AS INTEGER) AS is_night,
+       CAST(coalesce(hour BETWEEN 11 AND 14, false) AS INTEGER) AS is_midday,
        period
 FROM keyed
 """
@@ -445,6 +476,31 @@ SELECT s.part, s.Index,
 FROM keyed s
 """
 
+LEAK_FREE_FEATURES_SQL = (
+    FOLDS_CTE + ", " + FRAME_CTE.strip()[len("WITH "):] + ", " + HISTORY_CTE.strip()[len("WITH "):]
+) + """
+, f AS (SELECT k.*, CASE WHEN k.part = 'train' THEN folds.fold END AS fold FROM keyed k LEFT JOIN folds USING (geohash))
+, train AS (SELECT * FROM f WHERE part = 'train')
+, dow AS (SELECT geohash, (day - 1) % 7 AS w, avg(demand) AS m FROM hist GROUP BY 1, 2)
+, dowh AS (SELECT geohash, hour, (day - 1) % 7 AS w, avg(demand) AS m FROM hist GROUP BY 1, 2, 3)
+, med AS (SELECT quantile_cont(Temperature, 0.5) AS m FROM train)
+SELECT s.part, s.Index,
+""" + "".join(
+    f"       coalesce((SELECT stddev_samp(o.demand) FROM train o WHERE o.{k} = s.{k} AND o.fold IS DISTINCT FROM s.fold), 0.0)"
+    f" AS {k}_te_std,\n"
+    for k in TARGET_ENCODED_KEYS
+) + """
+       dow.m AS same_dow_geo, dowh.m AS same_dow_gh,
+       (SELECT count(*) FROM train o WHERE o.geohash = s.geohash) AS geohash_freq,
+       (SELECT count(*) FROM train o WHERE o.geo_prefix4 = s.geo_prefix4) AS geo_prefix4_freq,
+       (SELECT count(*) FROM train o WHERE o.geo_prefix5 = s.geo_prefix5) AS geo_prefix5_freq,
+       ln(1 + (SELECT count(*) FROM train o WHERE o.geohash = s.geohash)) AS log_geo_freq,
+       coalesce(s.Temperature, med.m) AS Temperature
+FROM f s CROSS JOIN med
+LEFT JOIN dow ON dow.geohash = s.geohash AND dow.w = (s.day - 1) % 7
+LEFT JOIN dowh ON dowh.geohash = s.geohash AND dowh.hour = s.hour AND dowh.w = (s.day - 1) % 7
+"""
+
 COLD_START_COVERAGE_SQL = HISTORY_CTE + """
 , sc AS (SELECT geohash, count(*) AS n FROM scoring_rows GROUP BY 1)
 , tc AS (SELECT DISTINCT geohash FROM labelled_rows)

@@ -16,11 +16,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV export of one of the input tables with its declared schema."""
-    return spark.read.schema(schemas.SCHEMAS[name]).option("header", True).csv(path)
-
-
 def demand_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "demand_history")
 
