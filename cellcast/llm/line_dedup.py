@@ -19,7 +19,7 @@ from cellcast.llm.tables import read_table, stored
 WHITE = " \t\n\x0b\f\r"
 SHINGLE = 9
 BANDS, ROWS = 6, 3  # finds 98.6 % of pairs at a similarity of 0.8, 99.97 % at 0.9
-MASKS = [random.Random(number).getrandbits(63) for number in range(BANDS * ROWS)]
+MASKS = [random.Random(number).getrandbits(32) - (1 << 31) for number in range(BANDS * ROWS)]
 
 
 def text_lines(documents: DataFrame) -> DataFrame:
@@ -29,8 +29,8 @@ def text_lines(documents: DataFrame) -> DataFrame:
 
 
 def shingle_at(units: Column, at: Column) -> Column:
-    """Hash of the shingle that starts at character ``at`` of a line in two-byte units."""
-    return F.xxhash64(F.substring(units, 2 * at + 1, F.lit(2 * SHINGLE)))
+    """The shingle that starts at character ``at`` of a line in two-byte units."""
+    return F.substring(units, 2 * at + 1, F.lit(2 * SHINGLE))
 
 
 def last_start(units: Column) -> Column:
@@ -41,13 +41,18 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     """Ids ``a``, ``b`` of different lines that agree in a band."""
     units = lines.select(F.xxhash64("line").alias("id"), F.encode("line", "UTF-16BE").alias("units"))
     each = units.select("id", "units", F.explode(F.sequence(F.lit(0), last_start(F.col("units")))).alias("at"))
-    hashed = each.select("id", shingle_at(F.col("units"), F.col("at")).alias("h"))
+    hashed = each.select("id", F.hash(shingle_at(F.col("units"), F.col("at"))).alias("h"))
     signed = hashed.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(mask))).alias(f"m{k}") for k, mask in enumerate(MASKS)])
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
     banded = stored(signed.select("id", F.explode(bands).alias("band")), "line-bands")
-    # Every line of a band meets its first and its last, so a band of any size gives two pairs a line.
-    ends = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    ends = ends.select("band", F.explode(F.array("low", "high")).alias("end"))
+    # Every line of a band meets the first and last of it in two random orders, so a band of any size
+    # gives at most four pairs a line. Orders differ from band to band: lines kept apart in one meet in another.
+    orders = [F.xxhash64("id", "band", F.lit(number)) for number in range(2)]
+    ends = banded.groupBy("band").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"),
+        F.array_distinct(F.array(*[pick("id", order) for order in orders for pick in (F.min_by, F.max_by)])).alias("ends"),
+    ).where("low < high")
+    ends = ends.select("band", F.explode("ends").alias("end"))
     pairs = banded.join(ends, "band").where("id != end")
     return pairs.select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct()
 
@@ -59,7 +64,7 @@ def similar_pairs(lines: DataFrame, pairs: DataFrame, similarity: float) -> Data
     texts = stored(texts, "candidate-lines")
 
     def shingles(line: str) -> Column:
-        starts = lambda units: F.transform(F.sequence(F.lit(0), last_start(units)), lambda at: shingle_at(units, at))
+        starts = lambda units: F.transform(F.sequence(F.lit(0), last_start(units)), lambda at: F.xxhash64(shingle_at(units, at)))
         return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-16BE")), starts)[0])
 
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
