@@ -59,6 +59,8 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
 
 def similar_pairs(lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose exact Jaccard similarity over shingles is high enough."""
+    # Written, the pairs have a known size: while their ids are few, Spark filters lines without a shuffle.
+    pairs = stored(pairs, "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = lines.select(F.xxhash64("line").alias("id"), "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
     texts = stored(texts, "candidate-lines")
