@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -21,11 +22,15 @@ from cellcast.llm.text import text_slices
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
 CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-ASIDE = re.compile(
-    r"(?:^|[\s_\"'-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
+ASIDE = (
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
     r"comments?|disqus|replies|sidebar|menu|nav\w*|breadcrumbs?|pagination|share|sharing|social|related|recommended|footer|"
-    r"masthead|toolbar|widget|login|search)(?:$|[\s_\"'-])", re.I
+    r"masthead|toolbar|widget|login|search)"
 )
+ASIDE_NAME = re.compile(ASIDE, re.I)
+ASIDE_PART = re.compile(rf"{ASIDE}[_-].*|.*[_-]{ASIDE}", re.I)
+#: Names such as has-sidebar say what a container holds, not what it is.
+HOLDS = re.compile(r"(?:^|.*[_-])(?:has|with|without|no|show|hide|is)[_-]", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe svg math select object canvas audio video".split())
 SKIPPED = RAW | frozenset("head nav footer aside form button dialog menu".split())
@@ -39,19 +44,60 @@ REACH = 5  # ancestors that a paragraph's points reach
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "skipped", "link", "chars", "link_chars", "points")
+    __slots__ = ("tag", "parent", "children", "skipped", "aside", "link", "chars", "link_chars", "points")
 
     def __init__(self, tag: str, parent: Node | None, skipped: bool):
         self.tag, self.parent, self.skipped = tag, parent, skipped
+        self.aside = ""
         self.children: list[Node | str] = []
         self.link = tag == "a" or parent is not None and parent.link
         self.chars = self.link_chars = 0
         self.points = 0.0
 
 
+@lru_cache(10_000)
+def aside(marks: str) -> str:
+    """Whether class names call an element page furniture: by a whole ``name``, by ``part`` of one, or not at all."""
+    names = marks.replace('"', " ").replace("'", " ").split()
+    if any(ASIDE_NAME.fullmatch(name) for name in names):
+        return "name"
+    return "part" if any(ASIDE_PART.fullmatch(name) and not HOLDS.match(name) for name in names) else ""
+
+
+def skip_asides(nodes: list[Node]) -> None:
+    """Skip elements that are furniture by their class names, unless the page's content lies in them.
+
+    That is so if they hold the main element, every article or all text outside links; where only
+    part of a name matches, most of that text is enough. ``nodes`` are in page order.
+    """
+    if not any(node.aside for node in nodes):
+        return
+    held = {id(node): [0, 0, 0] for node in nodes}  # main elements, articles, characters outside links
+    for node in reversed(nodes):
+        own = held[id(node)]
+        if node.skipped:
+            continue
+        own[0] += node.tag == "main"
+        own[1] += node.tag == "article"
+        if not node.link:
+            own[2] += sum(len(child.strip()) for child in node.children if isinstance(child, str))
+        if node.parent is not None:
+            above = held[id(node.parent)]
+            for k in range(3):
+                above[k] += own[k]
+    _, articles, chars = held[id(nodes[0])]
+    for node in nodes:
+        if node.aside:
+            mains, own_articles, own_chars = held[id(node)]
+            content = mains or own_articles and own_articles == articles
+            content = content or own_chars and (own_chars == chars or node.aside == "part" and 2 * own_chars > chars)
+            node.skipped = node.skipped or not content
+
+
 def parse(html: str) -> Node:
     """An element tree that forgives unclosed and stray tags; text stays raw."""
     root = at = Node("html", None, False)
+    nodes = [root]
     position, size = 0, len(html)
     while position < size:
         tag = TAG.search(html, position)
@@ -80,15 +126,18 @@ def parse(html: str) -> Node:
             if inline.tag == "p" and name in BLOCK:
                 at = inline.parent
         marks = " ".join(CLASSES.findall(tag[3]))
-        skipped = at.skipped or name in SKIPPED or bool(marks and ASIDE.search(marks)) or bool(HIDDEN.search(tag[3]))
+        skipped = at.skipped or name in SKIPPED or bool(HIDDEN.search(tag[3]))
         skipped = skipped or name == "header" and not inside(at, ("article", "main"))
         node = Node(name, at, skipped)
+        node.aside = aside(marks) if marks else ""
+        nodes.append(node)
         at.children.append(node)
         if name in RAW and not tag[3].endswith("/"):
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, position)
             position = end.end() if end else size
         elif name not in VOID and not tag[3].endswith("/"):
             at = node
+    skip_asides(nodes)
     return root
 
 
