@@ -2,7 +2,8 @@
 
 Each paragraph earns points for its length and its commas and passes them to its ancestors, less to
 farther ones. An element's points are discounted by the share of its text that is link text. The
-best container is kept, together with siblings that score well beside it. Menus, page headers and
+best container is kept, or all of the article or main element that it lies in, together with siblings
+that score well beside it and their headings. Menus, page headers and
 footers, sidebars, notices, adverts, forms, scripts, styles and reader comments never count.
 """
 
@@ -40,6 +41,7 @@ BLOCK = frozenset(
 )
 #: An open element of the key is closed by the start of any of its values.
 CLOSED_BY = {"p": BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 REACH = 5  # ancestors that a paragraph's points reach
 
 
@@ -197,7 +199,7 @@ def main_text(html: str | None) -> str:
         while owner.tag not in BLOCK and owner.parent is not None:
             owner = owner.parent
         points, node = 1 + line.count(",") + len(line) / 100, owner
-        if node.tag in ("p", "li", "pre", "td", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "dd", "dt") and node.parent is not None:
+        if node.tag in ("p", "li", "pre", "td", "blockquote", *HEADINGS, "dd", "dt") and node.parent is not None:
             node = node.parent
         for distance in range(1, REACH + 1):
             node.points += points / distance
@@ -214,13 +216,21 @@ def main_text(html: str | None) -> str:
     # Parts of one article can stand side by side, or lists and quotes within it can have won.
     while best.parent is not None and best.tag in ("ul", "ol", "dl", "blockquote", "table", "tbody", "tr", "figure"):
         best = best.parent
+    least, node = value.get(id(best), 0) / 5, best
+    while node is not None:  # a headline or a short section of an article scores little, but belongs to it
+        best = node if node.tag in ("article", "main") else best
+        node = node.parent
     kept = [best]
     if best.parent is not None:
-        least = value.get(id(best), 0) / 5
-        kept = [
-            child for child in best.parent.children
-            if isinstance(child, Node) and not child.skipped and (child is best or value.get(id(child), 0) > least or child.tag == "p" and best.tag != "article")
-        ]
+        whole, kept = best.tag in ("article", "main"), []
+        follows = False  # a heading stays with what it stands above
+        for child in reversed(best.parent.children):
+            if isinstance(child, Node) and not child.skipped and child.tag not in VOID:
+                if child.tag not in HEADINGS:
+                    follows = child is best or value.get(id(child), 0) > least or child.tag == "p" and not whole
+                if follows or child is best:
+                    kept.append(child)
+        kept.reverse()
     return "\n".join(line for node in kept for _, line, _ in blocks(node))
 
 

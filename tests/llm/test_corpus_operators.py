@@ -207,6 +207,9 @@ def test_components_of_a_chain_and_a_star(spark):
     ("<div class='sidebar'><p>Long text, with, many, commas, in it.</p></div><div><p>Main text, here.</p></div>", "Main text, here."),
     ("<article><p>A, b.</p><div class=comments><p>Nice post, thanks!</p></div><script>if (a < b) x('</p>')</script></article>", "A, b."),
     ("<div>" * 3000 + "deep", "deep"),
+    ("<article><h1>Title</h1><div>" + "<p>Long, long body.</p>" * 9 + "</div><div>End.</div></article>", "Title\n" + "Long, long body.\n" * 9 + "End."),
+    ("<main><h1>Title</h1><article><p>A, b.</p></article></main><p>Imprint</p>", "Title\nA, b."),
+    ("<div><h1>Title</h1><div>" + "<p>Long, long body.</p>" * 9 + "</div><h2>More</h2><div>Other</div></div>", "Title" + "\nLong, long body." * 9),
     ("<div class='content has-sidebar'><p>Main text, here.</p><div class=sidebar><p>Aside.</p></div></div>", "Main text, here."),
     ("<div id=search><article><p>A, b.</p><div class=post-comments><p>Nice!</p></div></article></div><p>Imprint</p>", "A, b."),
     ("<div class=social-history><p>One, two, three.</p></div><div class=site-footer><p>Imprint</p></div>", "One, two, three."),
