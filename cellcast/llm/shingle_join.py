@@ -239,13 +239,29 @@ def link_sets(sets: DataFrame, percent: int, block: int = 1000) -> DataFrame:
     return components(placed.join(sets, "doc_id").groupBy("component", "i", "j").applyInArrow(join, "a bigint, b bigint"))
 
 
+def one_row_each(documents: DataFrame) -> DataFrame:
+    """The documents with a single row for each ``doc_id``, always one of the same text; rows without one all stay."""
+    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = stored(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return documents
+    rows = documents.join(repeated, "doc_id", "left_semi").select("doc_id", F.struct(*documents.columns).alias("row"))
+    rows = rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*")
+    return documents.join(repeated, "doc_id", "left_anti").select(*documents.columns).unionByName(rows)
+
+
 def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``component_id`` of every document that links with another.
 
     Texts link when their sets of ``width``-word shingles have a Jaccard similarity of at least
     ``percent`` / 100. Documents without words link with nothing, rows without ``doc_id`` are left
-    out, and rows that share one count as copies of it.
+    out, and of rows that share one a single row counts.
     """
+    return linked_documents(one_row_each(documents.select("doc_id", "text")), width, percent)
+
+
+def linked_documents(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """``near_copies`` of documents with a row for each ``doc_id``."""
     whole = F.octet_length("hashes") == 8 * F.col("n")
     key = F.when(whole, F.sha2("hashes", 256)).otherwise(F.col("doc_id").cast("string"))
     found = shared_shingles(documents, width, percent).withColumn("key", key)
@@ -260,8 +276,9 @@ def near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> Data
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that link, directly or not, with one of a smaller ``doc_id``."""
-    linked = near_copies(documents, width, percent)
+    """One row of each document, without those that link, directly or not, with one of a smaller ``doc_id``."""
+    documents = one_row_each(documents)
+    linked = linked_documents(documents, width, percent)
     return documents.join(linked.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
 
 

@@ -163,6 +163,14 @@ def test_jaccard_join(documents, nothing):
     assert {row["doc_id"] for row in kept.collect()} == set(root) and kept.columns == documents.columns
 
 
+def test_repeated_rows_count_once(documents):
+    twice = documents.unionByName(documents)
+    once = by_id(shingle_join.near_copies(documents, width=4, percent=85))
+    assert by_id(shingle_join.near_copies(twice, width=4, percent=85)) == once
+    kept = sorted(row["doc_id"] for row in shingle_join.keep_one_of_each(twice, width=4, percent=85).collect())
+    assert kept == [k for k in range(len(texts())) if k not in once or once[k]["component_id"] == k]
+
+
 def test_similar_lines(documents, nothing):
     result = line_dedup.remove_similar_lines(documents)
     found, seen = by_id(result), set()
