@@ -1,10 +1,12 @@
 """Best-fit packing of documents into sequences by a configuration linear program.
 
 A configuration says how many pieces of each length share one sequence. The program over the
-length histogram asks for the fewest sequences that cover all pieces. Multiplicative weights
-solve it: a knapsack dynamic program prices the most valuable configuration, it is used, and the
-lengths it covers lose value. Whole multiples are taken from the fractional solution and the few
-pieces left go best-fit into the tightest gap. All of this works on a histogram of at most
+length histogram asks for the fewest sequences that cover all pieces. A quick cover comes first: a
+knapsack dynamic program prices the most valuable configuration, it is used, and the lengths it
+covers lose value. If that leaves more sequences than the ids could fill, column generation solves
+the program: the same pricing, by the values of the simplex method, finds configurations until no
+better one exists. Whole multiples are taken from a fractional solution and the few pieces left go
+best-fit into the tightest gap. All of this works on a histogram of at most
 ``capacity`` lengths, however many documents there are; the pieces themselves stay distributed and
 look their place up by their rank among pieces of equal length.
 """
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -50,7 +53,7 @@ def price_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int)
     return tuple(sorted(taken.items(), reverse=True))
 
 
-def solve_program(histogram: dict[int, int], capacity: int, rounds: int = 250, rate: float = 0.15) -> dict[Configuration, float]:
+def quick_cover(histogram: dict[int, int], capacity: int, rounds: int = 250, rate: float = 0.15) -> dict[Configuration, float]:
     """How often to use each configuration: a fractional cover of common lengths."""
     lengths = np.array(sorted(histogram), int)
     counts = np.array([histogram[n] for n in lengths.tolist()], float)
@@ -71,6 +74,63 @@ def solve_program(histogram: dict[int, int], capacity: int, rounds: int = 250, r
     return used
 
 
+def solve_program(histogram: dict[int, int], capacity: int, enough: int) -> dict[Configuration, float]:
+    """The fewest sequences, in fractions, that cover all pieces, by the simplex method with priced columns.
+
+    Ends early once no whole plan can be shorter than the solution rounded up, or than ``enough``.
+    """
+    lengths = np.array(sorted(histogram), int)
+    at = {n: k for k, n in enumerate(lengths.tolist())}
+    # Tiny uneven extra pieces keep the method from going round in circles between equal solutions.
+    counts = np.array([histogram[n] for n in lengths.tolist()]) + np.random.default_rng(0).uniform(1e-7, 1e-6, len(lengths))
+    basis: list[Configuration | None] = []  # None: a piece too many
+    columns, cost, steps = np.zeros((len(lengths), len(lengths))), np.ones(len(lengths)), 0
+    # To begin with, the longest pieces left that fit share a sequence until one of their lengths is used up.
+    left, open_lengths = counts.copy(), lengths.tolist()
+    while open_lengths:
+        room, end, pattern = capacity, len(open_lengths), []
+        while end := bisect_right(open_lengths, room, 0, end):
+            length = open_lengths[end - 1]
+            pattern.append((length, room // length))
+            room %= length
+        share, scarcest = min((left[at[n]] / k, n) for n, k in pattern)
+        for n, k in pattern:
+            left[at[n]] -= k * share
+            columns[at[n], len(basis)] = k
+        basis.append(tuple(pattern))
+        open_lengths.remove(scarcest)
+    inverse = np.linalg.inv(columns)
+    filled = np.ceil(lengths @ counts / capacity - 1e-3)
+    while True:
+        amount, value = inverse @ counts, cost @ inverse
+        if cost @ amount <= filled + 1e-3:
+            break
+        column, pattern = np.zeros(len(lengths)), None
+        if value.min() < -1e-9:
+            column[value.argmin()] = -1
+        else:
+            useful = value > 1e-12
+            pattern = price_configuration(lengths[useful], value[useful], capacity)
+            for n, k in pattern:
+                column[at[n]] = k
+            worth = value @ column
+            least = np.ceil(value @ counts / max(worth, 1) - 1e-3)
+            if worth <= 1 + 1e-9 or least >= min(enough, np.ceil(cost @ amount - 1e-3)):
+                break
+        change = inverse @ column
+        rising = np.flatnonzero(change > 1e-9)
+        out = rising[(amount[rising] / change[rising]).argmin()]
+        basis[out], columns[:, out], cost[out] = pattern, column, float(pattern is not None)
+        steps += 1
+        if steps % 100:
+            row = inverse[out] / change[out]
+            inverse -= np.outer(change, row)
+            inverse[out] = row
+        else:
+            inverse = np.linalg.inv(columns)
+    return {pattern: share for pattern, share in zip(basis, amount.tolist()) if pattern is not None}
+
+
 def best_fit(histogram: dict[int, int], capacity: int) -> dict[Configuration, int]:
     """Longest pieces first, each into the fullest sequence that has room; equal sequences move together."""
     open_by_room: defaultdict[int, list[tuple[Configuration, int]]] = defaultdict(list)
@@ -92,10 +152,10 @@ def best_fit(histogram: dict[int, int], capacity: int) -> dict[Configuration, in
     return total
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[Configuration, int]]:
-    """Configurations and how many sequences follow each; together they hold every piece once."""
+def whole_plan(histogram: dict[int, int], capacity: int, cover: dict[Configuration, float]) -> list[tuple[Configuration, int]]:
+    """Whole multiples of a fractional cover, and the pieces left by best fit."""
     left, plan = dict(histogram), []
-    for pattern, share in sorted(solve_program(histogram, capacity).items(), key=lambda x: -x[1]):
+    for pattern, share in sorted(cover.items(), key=lambda x: -x[1]):
         whole = min(int(share + 0.5), *(left[n] // k for n, k in pattern))
         if whole:
             plan.append((pattern, whole))
@@ -104,6 +164,16 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[Confi
     return plan + list(best_fit({n: k for n, k in left.items() if k}, capacity).items())
 
 
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[Configuration, int]]:
+    """Configurations and how many sequences follow each; together they hold every piece once."""
+    sequences = lambda plan: sum(n for _, n in plan)
+    plan = whole_plan(histogram, capacity, quick_cover(histogram, capacity))
+    if sequences(plan) <= -(-sum(n * k for n, k in histogram.items()) // capacity):
+        return plan
+    solved = whole_plan(histogram, capacity, solve_program(histogram, capacity, sequences(plan)))
+    return min(plan, solved, key=sequences)
+
+
 def places(plan: list[tuple[Configuration, int]]) -> np.ndarray:
     """Rows (length, first rank, first sequence, pieces a sequence, offset), sorted; ranks count equal lengths from 0."""
     rows, next_rank, sequence = [], defaultdict(int), 0

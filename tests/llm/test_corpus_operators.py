@@ -116,6 +116,21 @@ def test_packing_holds_every_piece_once(documents, nothing):
     assert packing.pack_documents(nothing, file).count() == 0
 
 
+@pytest.mark.parametrize("histogram, fewest", [
+    ({1792: 1000, 256: 1000}, 1000),
+    ({1792: 100_000, 256: 100_000}, 100_000),
+    ({1100: 500, 900: 300}, 500),
+    ({700: 900, 600: 900, 1400: 300}, 800),
+])
+def test_packing_of_few_lengths_needs_the_fewest_sequences(histogram, fewest):
+    plan, held = packing.plan_sequences(histogram, 2048), Counter()
+    for pattern, sequences in plan:
+        assert sum(length * each for length, each in pattern) <= 2048
+        for length, each in pattern:
+            held[length] += each * sequences
+    assert held == histogram and sum(sequences for _, sequences in plan) == fewest
+
+
 def test_quality_measurements(documents, nothing):
     found = by_id(quality_rules.apply_policy(quality_rules.ledger(documents), "v1"))
     for k, text in enumerate(texts()):
