@@ -164,17 +164,32 @@ def phrase_counts(documents: DataFrame, longest: int = 4, least: int = 30, share
     frequent = documents.sparkSession.sparkContext.broadcast(bitmap_of(hashes, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, text in sections(batches):
-            phrases = Phrases(lang, text, longest)
-            names, owner = [], phrases.owner
-            for m, (own, whole) in enumerate(zip(phrases.hashes, phrases.whole), 1):
-                at = np.flatnonzero(whole & marked(frequent.value, own))
-                _, first, n = np.unique(own[at], return_index=True, return_counts=True)
-                names.append((lang.take(pa.array(owner[at[first]])), phrases.texts(at[first], m), n))
-            spoken, first, n = np.unique(owner, return_index=True, return_counts=True)
-            names.append((lang.take(pa.array(spoken)), pa.array([""] * len(n), pa.string()), n))
-            for own_lang, phrase, n in names:
-                yield pa.RecordBatch.from_arrays([own_lang, phrase, pa.array(n, pa.int64())], names=["lang", "phrase", "n"])
+        held, size = [], 0
+        for names in map(named, sections(batches)):
+            held += names
+            size += sum(map(len, names))
+            if size > 1_000_000:
+                yield from added(held)
+                held, size = [], 0
+        if held:
+            yield from added(held)
+
+    def added(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        total = pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        return total.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches()
+
+    def named(section: tuple[pa.Array, pa.Array]) -> list[pa.Table]:
+        """The frequent phrases of a section by their words."""
+        lang, text = section
+        phrases = Phrases(lang, text, longest)
+        names, owner = [], phrases.owner
+        for m, (own, whole) in enumerate(zip(phrases.hashes, phrases.whole), 1):
+            at = np.flatnonzero(whole & marked(frequent.value, own))
+            _, first, n = np.unique(own[at], return_index=True, return_counts=True)
+            names.append((lang.take(pa.array(owner[at[first]])), phrases.texts(at[first], m), n))
+        spoken, n = np.unique(owner, return_counts=True)
+        names.append((lang.take(pa.array(spoken)), pa.array([""] * len(n), pa.string()), n))
+        return [pa.table({"lang": own_lang, "phrase": phrase, "n": pa.array(n, pa.int64())}) for own_lang, phrase, n in names]
 
     rows = documents.select("lang", "text").mapInArrow(count, "lang string, phrase string, n bigint")
     return rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
