@@ -102,10 +102,10 @@ def bitmap_of(hashes: DataFrame, bits: int) -> np.ndarray:
 
 
 def hash_counts(documents: DataFrame, longest: int, proposed: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
-    """``hash``, ``known`` and ``n``: how often phrases occur.
+    """``hash`` and ``n``: how often phrases occur.
 
     With ``proposed``, only those phrases count whose shorter parts are proposed, and of these only
-    the ones that ``before`` did not make count; ``known`` tells whether the phrase is itself proposed.
+    the ones that ``before`` did not make count.
     """
     held = documents.sparkSession.sparkContext.broadcast((proposed, before))
 
@@ -125,28 +125,37 @@ def hash_counts(documents: DataFrame, longest: int, proposed: np.ndarray | None
                     whole = whole & ~wanted(then, phrases.hashes[m - 1]) if m else np.zeros(len(own), bool)
                 found.append(own[whole])
             own, n = np.unique(np.concatenate(found), return_counts=True)
-            known = marked(now, own) if now is not None else np.ones(len(own), bool)
-            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(known), pa.array(n)], names=["hash", "known", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
-    rows = documents.select("lang", "text").mapInArrow(count, "hash bigint, known boolean, n bigint")
-    return rows.groupBy("hash", "known").agg(F.sum("n").alias("n"))
+    return documents.select("lang", "text").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def not_proposed(hashes: DataFrame, proposed: np.ndarray) -> DataFrame:
+    """The hashes without a bit in ``proposed``."""
+    held = hashes.sparkSession.sparkContext.broadcast(proposed)
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~marked(held.value, batch["hash"].to_numpy().view(np.uint64))))
+
+    return hashes.mapInArrow(missing, "hash bigint")
 
 
 def frequent_hashes(documents: DataFrame, longest: int, least: int, share: int, max_bits: int) -> DataFrame:
     """``hash`` of every phrase that occurs ``least`` times or more; other phrases' hashes may be among them."""
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    # Half of what a phrase at the limit has in the sample on average, but more than one.
-    proposals = stored(hash_counts(sample, longest).where(F.col("n") >= max(2, least // share // 2)).select("hash"), "phrase-proposals")
+    # What a phrase at the limit has in the sample on average: fewer would propose mostly rare phrases.
+    proposals = stored(hash_counts(sample, longest).where(F.col("n") >= max(2, least // share)).select("hash"), "phrase-proposals")
     bits = min(max_bits, max(20, (16 * proposals.count()).bit_length()))
     proposed, before, found = bitmap_of(proposals, bits), None, None
     while True:
         counted = hash_counts(documents, longest, proposed, before).where(F.col("n") >= least)
-        counted = stored(counted, "frequent-phrases")
+        counted = stored(counted.select("hash"), "frequent-phrases")
         found = counted if found is None else found.unionByName(counted)
         # Only phrases that can still grow make others possible.
-        missed = counted.where(~F.col("known") & (F.col("hash").bitwiseAND(7) < longest - 1))
+        missed = stored(not_proposed(counted.where(F.col("hash").bitwiseAND(7) < longest - 1), proposed), "missed-phrases")
         if missed.isEmpty():
-            return found.select("hash")
+            return found
         before, proposed = proposed, proposed | bitmap_of(missed, bits)
 
 
