@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -82,6 +82,17 @@ def best_round(curve: list[float], patience: int | None) -> int:
     return best_i + 1
 
 
+def first_rounds(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The model as it was after its first ``rounds`` rounds; boosting only ever adds trees."""
+    context = SparkSession.active().sparkContext
+    fitted, jvm, array = model._java_obj, context._jvm, context._gateway.new_array
+    trees, weights = array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds), array(jvm.double, rounds)
+    for k, (tree, weight) in enumerate(zip(list(fitted.trees())[:rounds], model.treeWeights)):
+        trees[k], weights[k] = tree, weight
+    cut = jvm.org.apache.spark.ml.regression.GBTRegressionModel(fitted.uid(), trees, weights, fitted.numFeatures())
+    return GBTRegressionModel(fitted.copyValues(cut, fitted.extractParamMap()))
+
+
 @dataclass
 class FoldFit:
     fold: int
@@ -126,8 +137,7 @@ def fit_fold(train: DataFrame, preset: BoostedPreset, fold: int, max_rounds: int
 
     Without ``max_rounds`` the preset's own limit holds. With patience, the held-out loss curve picks
     the rounds to keep. A fit can't be resumed, so training starts with a few hundred rounds and
-    doubles them until patience runs out or the limit is reached; the fold is then refitted with
-    the rounds kept (boosting is deterministic for a seed, so that is the truncated model).
+    doubles them until patience runs out or the limit is reached; the model is then cut to the rounds kept.
     """
     rest, held = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
     limit = max(1, min(preset.max_rounds, max_rounds or preset.max_rounds))
@@ -140,7 +150,7 @@ def fit_fold(train: DataFrame, preset: BoostedPreset, fold: int, max_rounds: int
             break
         rounds = min(limit, 2 * rounds)
     if keep < rounds:
-        model = preset.estimator(keep, label=label).fit(rest)
+        model = first_rounds(model, keep)
     return FoldFit(fold, model, rounds, keep, curve)
 
 

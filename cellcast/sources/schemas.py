@@ -45,6 +45,7 @@ CANDIDATE_FORECASTS = T.StructType(
 )
 
 SCHEMAS = {
+    "backtest_rows": LABELLED_ROWS,
     "demand_history": DEMAND_HISTORY,
     "labelled_rows": LABELLED_ROWS,
     "scoring_rows": SCORING_ROWS,

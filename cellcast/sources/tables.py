@@ -1,4 +1,4 @@
-"""Readers for the four input tables, always with their declared schema."""
+"""Readers for the input tables, always with their declared schema."""
 
 from __future__ import annotations
 
@@ -30,3 +30,7 @@ def scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candidate_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "candidate_forecasts")
+
+
+def backtest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "backtest_rows")

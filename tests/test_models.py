@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cellcast.operators import models as M
@@ -45,6 +48,37 @@ def test_cross_fit_laws(inputs):
     assert (held.sort_values("Index").prediction.to_numpy() == again.sort_values("Index").prediction.to_numpy()).all()
 
 
+def test_cut_model_equals_a_refit(inputs):
+    train = inputs.matrix.where(F.col("part") == "train")
+    for name in ("full", "stochastic"):
+        longer, shorter = (M.PRESETS[name].estimator(rounds).fit(train) for rounds in (5, 3))
+        cut = M.first_rounds(longer, 3)
+        assert cut.getNumTrees == 3 and cut.treeWeights == shorter.treeWeights
+        both = [[row.prediction for row in model.transform(train).orderBy("Index").collect()] for model in (cut, shorter)]
+        assert both[0] == both[1]
+
+
+def test_patience_ends_a_training(spark):
+    """Made-up rows whose held-out labels contradict the others, so that each round makes them worse."""
+    rows = [(k % 2, float(k % 7), Vectors.dense(k % 7)) for k in range(400)]
+    rows = [(fold, label if fold else 6.0 - label, features) for fold, label, features in rows]
+    train = spark.createDataFrame(rows, ["fold", "label", "features"])
+    preset = replace(M.PRESETS["full"], max_rounds=600, patience=4, max_depth=2)
+    fit = M.fit_fold(train, preset, 0, max_rounds=30)
+    assert fit.rounds_trained == 30 and fit.rounds_kept < 26
+    assert fit.model.getNumTrees == fit.rounds_kept
+    assert fit.heldout_curve[fit.rounds_kept - 1] == min(fit.heldout_curve[: fit.rounds_kept + 4])
+
+
+def test_fold_models_never_see_their_fold(inputs):
+    """Other labels in one fold change the models of all folds but its own."""
+    preset, train = M.PRESETS["full"], inputs.matrix.where(F.col("part") == "train")
+    changed = train.withColumn("label", F.when(F.col("fold") == 2, 1 - F.col("label")).otherwise(F.col("label")))
+    forecasts = lambda rows, fold: [row.prediction for row in M.fit_fold(rows, preset, fold, 2).model.transform(train).orderBy("Index").collect()]
+    assert forecasts(train, 2) == forecasts(changed, 2)
+    assert forecasts(train, 1) != forecasts(changed, 1)
+
+
 def test_importances(inputs):
     fit = M.cross_fit(inputs.matrix, M.PRESETS["full"], max_rounds=4)
     ranked = M.feature_importance(fit.folds[4].model, list(FT.FEATURE_COLUMNS))
