@@ -7,6 +7,9 @@ writes into a folder of its own and never overwrites.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 PREDICTION_SCHEMA = "Index BIGINT, demand DOUBLE, file STRING"
@@ -39,3 +42,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def write_tables(named: Mapping[str, DataFrame], folder: str, partition_by: list[str] | None = None) -> dict[str, DataFrame]:
+    """Write each table to its own folder below ``folder``, several at a time, and return them read back."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        written = {name: pool.submit(write_table, table, f"{folder}/{name}", partition_by) for name, table in named.items()}
+    return {name: table.result() for name, table in written.items()}
