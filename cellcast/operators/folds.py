@@ -117,7 +117,7 @@ def cell_folds(rows: DataFrame, group: str = "geohash", k: int = 5) -> DataFrame
         return pd.Series(owner.astype(np.int32))
 
     return (
-        indexed.join(plan_df, "n")
+        indexed.join(F.broadcast(plan_df), "n")
         .withColumn("fold", assign(F.col("_idx") - F.col("_run_start"), F.col("n"), *[F.col(c) for c in load_cols]))
         .select(group, "n", "fold")
     )

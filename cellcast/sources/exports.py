@@ -8,7 +8,7 @@ to the quarantine with a reason instead of becoming null. Null is an empty field
 
 from __future__ import annotations
 
-from collections import defaultdict
+import csv
 from functools import reduce
 from urllib.parse import unquote
 
@@ -30,14 +30,18 @@ RECORD_IDS = {"demand_history": "obs_id", "labelled_rows": "Index", "scoring_row
 
 def _text_records(spark: SparkSession, path: str) -> DataFrame:
     """All records as text, columns by header name; files may order their columns differently."""
-    files_by_header = defaultdict(list)
-    for file in map(unquote, spark.read.text(path).inputFiles()):
-        files_by_header[tuple(spark.read.options(**CSV_OPTIONS).csv(file).columns)].append(file)
+    # One job finds the first line of every file, however many there are.
+    start = F.col("_metadata.file_block_start")
+    lines = spark.read.text(path).where("value != ''").select("value", F.input_file_name().alias("file"), F.struct(start, F.monotonically_increasing_id()).alias("at"))
+    first = lines.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    files_by_header = {
+        tuple(next(csv.reader([row["header"].removeprefix("\ufeff")]))): [unquote(file) for file in row["files"]]
+        for row in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    }
     reader = spark.read.options(**READ_OPTIONS, multiLine=True, columnNameOfCorruptRecord=UNREADABLE)
     parts = [
         reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in (*header, UNREADABLE)])).csv(files)
         for header, files in files_by_header.items()
-        if header
     ]
     if not parts:
         return spark.createDataFrame([], f"`{UNREADABLE}` string")

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PREDICTION_SCHEMA = "Index BIGINT, demand DOUBLE, file STRING"
 
@@ -37,7 +38,11 @@ def read_prediction_files(spark, out_dir: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a Parquet table into a new folder and return it read back (cuts the lineage)."""
-    writer = df.write.mode("errorifexists")
+    rows = df
+    if partition_by:
+        # One task, or a few for a large value, writes each folder, instead of every task to all of them.
+        rows = df.hint("rebalance", *[F.col(name) for name in partition_by])
+    writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

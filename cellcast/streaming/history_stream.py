@@ -48,10 +48,11 @@ def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = No
 
 def start_history_ingest(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None):
     """Start the clean and quarantine queries (run until the input available now is consumed)."""
-    feed = read_feed(spark, source, files_per_batch).dropDuplicates(["obs_id"])
+    feed = read_feed(spark, source, files_per_batch)
     marked = feed.withColumn("reason", reading_reason(F.col("day"), F.col("demand"), F.col("timestamp")))
-    clean = H.conform_readings(marked.where(F.col("reason").isNull()).drop("reason")).select(*CLEAN_HISTORY_COLUMNS)
-    quarantine = marked.where(F.col("reason").isNotNull())
+    # Copies are identical, so each query only remembers the ids of its own side.
+    clean = H.conform_readings(marked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["obs_id"])).select(*CLEAN_HISTORY_COLUMNS)
+    quarantine = marked.where(F.col("reason").isNotNull()).dropDuplicates(["obs_id"])
     queries = []
     for name, df, parts in (("clean", clean, ["day"]), ("quarantine", quarantine, [])):
         writer = (
@@ -121,10 +122,8 @@ def profile_stream(
 ) -> DataFrame:
     """Run the cell x hour profile stream to the end of the available input; return the profile."""
     root = root or f"{stable_folder(spark, 'cell_hour_stream')}/input-{_key(source)}"
-    feed = read_feed(spark, source, files_per_batch).dropDuplicates(["obs_id"])
-    feed = feed.where(F.col("day") <= calendar.history_end)
-    readings = H.conform_readings(feed)
-    usable = readings.where(H.reading_is_usable(readings))
+    readings = H.conform_readings(read_feed(spark, source, files_per_batch).where(F.col("day") <= calendar.history_end))
+    usable = readings.where(H.reading_is_usable(readings)).dropDuplicates(["obs_id"])
     profile = usable.groupBy("geohash", "hour").agg(
         F.sum("demand").alias("demand_sum"),
         F.count(F.lit(1)).alias("hgh_cnt"),

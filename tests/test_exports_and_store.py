@@ -97,3 +97,18 @@ def test_forecasts_meet_later_readings(spark):
     assert math.isclose(scores["blend"].r2, 0.5) and math.isclose(scores["blend"].rmse, math.sqrt(0.005))
     assert (scores["full"].n_scored, scores["full"].r2) == (1, None) and scores["full"].rmse < 1e-12
     assert (scores["deep"].n_scored, scores["deep"].r2, scores["deep"].rmse) == (0, None, None)
+
+
+def test_many_export_files_need_no_more_jobs(spark, tmp_path):
+    """Files of two header orders, one of them empty; a group of jobs counts them."""
+    for k in range(12):
+        header, row = ("Index,demand", f"{k},0.5") if k % 2 else ("demand,Index", f"0.5,{k}")
+        (tmp_path / f"part {k}%.csv").write_text(f"{header}\n{row}\n" if k else "")
+    context, counts = spark.sparkContext, []
+    for pattern in ("part [1-2]%.csv", "*.csv"):
+        context.setJobGroup(f"headers {pattern}", "")
+        rows = exports.read_export(spark, f"{tmp_path}/{pattern}", "labelled_rows")
+        counts.append(len(context.statusTracker().getJobIdsForGroup(f"headers {pattern}")))
+    context.setJobGroup("other", "")
+    assert sorted((row["Index"], row["demand"]) for row in rows.collect()) == [(k, 0.5) for k in range(1, 12)]
+    assert counts[0] == counts[1]
