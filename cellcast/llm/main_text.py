@@ -21,8 +21,9 @@ from cellcast.llm.tables import read_table
 from cellcast.llm.text import text_slices
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
-CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+CLASSES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+MAY_HIDE = re.compile(r"hidden|display\s*:\s*none", re.I)
 ASIDE = (
     r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|"
     r"comments?|disqus|replies|sidebar|menu|nav\w*|breadcrumbs?|pagination|share|sharing|social|related|recommended|footer|"
@@ -66,6 +67,14 @@ def aside(marks: str) -> str:
     return "part" if any(ASIDE_PART.fullmatch(name) and not HOLDS.match(name) for name in names) else ""
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element is hidden by its own attributes; the same words in a title or class name don't count."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    own = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
+    return "hidden" in own or own.get("aria-hidden") == "true" or "display:none" in "".join(own.get("style", "").split())
+
+
 def skip_asides(nodes: list[Node]) -> None:
     """Skip elements that are furniture by their class names, unless the page's content lies in them.
 
@@ -128,7 +137,7 @@ def parse(html: str) -> Node:
             if inline.tag == "p" and name in BLOCK:
                 at = inline.parent
         marks = " ".join(CLASSES.findall(tag[3]))
-        skipped = at.skipped or name in SKIPPED or bool(HIDDEN.search(tag[3]))
+        skipped = at.skipped or name in SKIPPED or is_hidden(tag[3])
         skipped = skipped or name == "header" and not inside(at, ("article", "main"))
         node = Node(name, at, skipped)
         node.aside = aside(marks) if marks else ""
@@ -191,6 +200,19 @@ def blocks(top: Node) -> Iterator[tuple[Node, str, int]]:
         yield owner, line, links
 
 
+def siblings(best: Node, scored: dict[int, Node]) -> list[Node]:
+    """The elements beside ``best`` and itself; text and inline elements between them are held by elements without a tag."""
+    units: list[Node] = []
+    for child in best.parent.children:
+        if isinstance(child, Node) and (child.tag in BLOCK or child.skipped or id(child) in scored):
+            units.append(child)
+            continue
+        if not units or units[-1].tag:
+            units.append(Node("", best.parent, False))
+        units[-1].children.append(child)
+    return [unit for unit in units if unit.tag or any(line for _, line, _ in blocks(unit))]
+
+
 def main_text(html: str | None) -> str:
     """The best container's text, one line a block; empty if the page has none."""
     root = parse(html or "")
@@ -222,15 +244,19 @@ def main_text(html: str | None) -> str:
         node = node.parent
     kept = [best]
     if best.parent is not None:
-        whole, kept = best.tag in ("article", "main"), []
+        whole, units = best.tag in ("article", "main"), siblings(best, scored)
+        keeps = [False] * len(units)
         follows = False  # a heading stays with what it stands above
-        for child in reversed(best.parent.children):
-            if isinstance(child, Node) and not child.skipped and child.tag not in VOID:
+        for k in range(len(units) - 1, -1, -1):
+            child = units[k]
+            if child.tag and not child.skipped and child.tag not in VOID:
                 if child.tag not in HEADINGS:
                     follows = child is best or value.get(id(child), 0) > least or child.tag == "p" and not whole
-                if follows or child is best:
-                    kept.append(child)
-        kept.reverse()
+                keeps[k] = follows or child is best
+        first, last = keeps.index(True), len(keeps) - 1 - keeps[::-1].index(True)
+        # Loose text belongs to what stands around it; at the ends only within a container of its own.
+        reach = 0 if best.parent.parent is None or whole else 1
+        kept = [child for k, child in enumerate(units) if keeps[k] or not child.tag and first - reach <= k <= last + reach]
     return "\n".join(line for node in kept for _, line, _ in blocks(node))
 
 
