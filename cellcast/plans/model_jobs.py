@@ -8,6 +8,8 @@ reads that table, so the ~40 joins behind it never re-run inside a fit.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from cellcast.plans import features as FT
 from cellcast.plans.ensemble_jobs import EnsembleInputs, pseudo_labelled
 from cellcast.session import run_folder
 from cellcast.sources import tables
-from cellcast.sources.sinks import write_prediction_files, write_table
+from cellcast.sources.sinks import write_once, write_prediction_files, write_table
 
 
 @dataclass
@@ -34,38 +36,42 @@ class ModelInputs:
     out_dir: str
 
     @classmethod
-    def build(cls, spark: SparkSession, tables_dir: str, name: str = "forecast") -> "ModelInputs":
-        out_dir = run_folder(spark, name)
+    def build(cls, spark: SparkSession, tables_dir: str, name: str = "forecast", out_dir: str | None = None) -> "ModelInputs":
+        """Build the features, or read them where an earlier run with the same ``out_dir`` finished them."""
+        out_dir = out_dir or run_folder(spark, name)
         labelled, scoring = tables.labelled_rows(spark, tables_dir), tables.scoring_rows(spark, tables_dir)
-        feats = FT.build_features(tables.demand_history(spark, tables_dir), labelled, scoring)
-        feats = write_table(feats, f"{out_dir}/features")
+        feats = write_once(
+            spark, f"{out_dir}/features", lambda: FT.build_features(tables.demand_history(spark, tables_dir), labelled, scoring)
+        )
         matrix = FT.assemble(feats).withColumn("label", F.col("demand")).cache()
         matrix.count()  # fill the cache once, before fold fits read it from several threads
         return cls(feats, matrix, labelled, scoring, out_dir)
 
 
-def run_cross_fit(inputs: ModelInputs, preset_name: str, max_rounds: int | None = None) -> M.CrossFit:
-    """Cross-fit one preset; keep the five fold models and write the forecasts in stored layout."""
-    fit = M.cross_fit(inputs.matrix, M.PRESETS[preset_name], max_rounds)
-    for fold in fit.folds:
-        fold.model.write().save(f"{inputs.out_dir}/models/{preset_name}/fold={fold.fold}")
-    written = write_table(fit.forecast_rows(), f"{inputs.out_dir}/forecasts/{preset_name}")
-    fit.heldout = written.where(F.col("kind") == "oof").select(
-        F.lit("train").alias("part"), F.col("row_id").alias("Index"), "fold", "prediction"
-    )
-    fit.scored_by_fold = written.where(F.col("kind") == "score").select(
-        F.col("row_id").alias("Index"), "fold", "prediction"
-    )
-    fit.scored = fit.scored_by_fold.groupBy("Index").agg(F.avg("prediction").alias("prediction")).select(
-        F.lit("score").alias("part"), "Index", F.lit(None).cast("int").alias("fold"), "prediction"
-    )
-    return fit
+def run_cross_fit(inputs: ModelInputs, preset_name: str, max_rounds: int | None = None) -> DataFrame:
+    """Cross-fit one preset unless an earlier run did; keep its five fold models and return its forecasts in stored layout."""
+
+    def fit() -> DataFrame:
+        fit = M.cross_fit(inputs.matrix, M.PRESETS[preset_name], max_rounds)
+        folder = f"{inputs.out_dir}/models/{preset_name}/{uuid4().hex[:12]}"
+        for fold in fit.folds:
+            fold.model.write().save(f"{folder}/fold={fold.fold}")
+        return fit.forecast_rows()
+
+    return write_once(inputs.features.sparkSession, f"{inputs.out_dir}/forecasts/{preset_name}", fit)
+
+
+def forecasts_by_part(forecasts: DataFrame) -> DataFrame:
+    """part, Index, fold, prediction: held-out forecasts, and the fold models' mean for scoring rows."""
+    heldout = forecasts.where("kind = 'oof'").select(F.lit("train").alias("part"), F.col("row_id").alias("Index"), "fold", "prediction")
+    scored = forecasts.where("kind = 'score'").groupBy(F.col("row_id").alias("Index")).agg(F.avg("prediction").alias("prediction"))
+    return heldout.unionByName(scored.select(F.lit("score").alias("part"), "Index", F.lit(None).cast("int").alias("fold"), "prediction"))
 
 
 def _cross_fit_job(preset_name: str):
     def job(spark: SparkSession, tables_dir: str, max_rounds: int | None = None) -> DataFrame:
         inputs = ModelInputs.build(spark, tables_dir, f"cross_fit_{preset_name}")
-        return run_cross_fit(inputs, preset_name, max_rounds).predictions()
+        return forecasts_by_part(run_cross_fit(inputs, preset_name, max_rounds))
 
     job.__name__ = f"cross_fit_{preset_name}"
     job.__doc__ = (
@@ -103,16 +109,6 @@ def top_feature_importance(
     return spark.createDataFrame(ranked, "rank int, feature string, importance double")
 
 
-def _ensemble_from(inputs: ModelInputs, names=BASE_MODELS) -> EnsembleInputs:
-    """Ensemble inputs over this run's written forecasts (stored layout, one folder per preset)."""
-    spark = inputs.features.sparkSession
-    forecasts = None
-    for name in names:
-        part = spark.read.parquet(f"{inputs.out_dir}/forecasts/{name}")
-        forecasts = part if forecasts is None else forecasts.unionByName(part)
-    return EnsembleInputs(forecasts, inputs.labelled, inputs.scoring)
-
-
 def self_train(
     inputs: ModelInputs,
     best: DataFrame,
@@ -128,10 +124,11 @@ def self_train(
     """
     # The pseudo labels and new folds come from a long plan (ensemble, fold assignment): write
     # them once so that no training job re-runs it.
-    best = write_table(best.select("Index", "demand"), f"{inputs.out_dir}/self_training_best")
+    folder = f"{inputs.out_dir}/self_training_inputs/{uuid4().hex[:12]}"
+    best = write_table(best.select("Index", "demand"), f"{folder}/best")
     union = write_table(
         pseudo_labelled(inputs.labelled, inputs.scoring, best).select("part", "Index", "label", "fold"),
-        f"{inputs.out_dir}/self_training_rows",
+        f"{folder}/rows",
     )
     matrix = inputs.matrix.drop("fold", "label").join(union, ["part", "Index"]).cache()
     matrix.count()
@@ -163,23 +160,25 @@ def self_training_forecast(spark: SparkSession, tables_dir: str, max_rounds: int
     return mixed
 
 
-def forecast_end_to_end(spark: SparkSession, tables_dir: str, max_rounds: int | None = None) -> DataFrame:
+def forecast_end_to_end(spark: SparkSession, tables_dir: str, max_rounds: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Features, three cross-fitted presets, blend, stack, best choice, self-training, eight
-    prediction files; returns the scoreboard with the feature count."""
-    inputs = ModelInputs.build(spark, tables_dir, "forecast_end_to_end")
-    for name in BASE_MODELS:
-        run_cross_fit(inputs, name, max_rounds)
-    ensemble = _ensemble_from(inputs)
-    scores = write_table(ensemble.scores(), f"{inputs.out_dir}/scoreboard")
-    long = ensemble.long()
+    prediction files; returns the scoreboard with the feature count.
+
+    A run that was stopped continues if it is given the same ``out_dir`` and the same tables: finished
+    features, presets and later stages are read, not made again.
+    """
+    inputs = ModelInputs.build(spark, tables_dir, "forecast_end_to_end", out_dir)
+    forecasts = reduce(DataFrame.unionByName, [run_cross_fit(inputs, name, max_rounds) for name in BASE_MODELS])
+    ensemble = EnsembleInputs(forecasts, inputs.labelled, inputs.scoring)
+    scores = write_once(spark, f"{inputs.out_dir}/scoreboard", ensemble.scores)
+    long = write_once(spark, f"{inputs.out_dir}/candidates", ensemble.long)
     best = FC.best_forecast(scores, long)
-    best = write_table(best, f"{inputs.out_dir}/best")
-    mixed = write_table(self_train(inputs, best, max_rounds), f"{inputs.out_dir}/self_training")
+    mixed = write_once(spark, f"{inputs.out_dir}/self_training", lambda: self_train(inputs, best, max_rounds))
     files = (
         long.select(F.col("candidate").alias("file"), "Index", clip(F.col("prediction")).alias("demand"))
         .unionByName(best.select(F.lit("best").alias("file"), "Index", "demand"))
         .unionByName(mixed.select(F.lit("pseudo").alias("file"), "Index", F.col("pseudo_blend").alias("demand")))
         .unionByName(mixed.select(F.lit("final").alias("file"), "Index", F.col("final_mix").alias("demand")))
     )
-    write_prediction_files(files, f"{inputs.out_dir}/files")
+    write_prediction_files(files, f"{inputs.out_dir}/files/{uuid4().hex[:12]}")
     return scores.withColumn("n_features", F.lit(len(FT.FEATURE_COLUMNS)))

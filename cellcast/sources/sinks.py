@@ -7,12 +7,15 @@ writes into a folder of its own and never overwrites.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcast.session import is_complete, list_folder
+
 PREDICTION_SCHEMA = "Index BIGINT, demand DOUBLE, file STRING"
 
 
@@ -54,3 +57,14 @@ def write_tables(named: Mapping[str, DataFrame], folder: str, partition_by: list
     with ThreadPoolExecutor(max_workers=8) as pool:
         written = {name: pool.submit(write_table, table, f"{folder}/{name}", partition_by) for name, table in named.items()}
     return {name: table.result() for name, table in written.items()}
+
+
+def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished below ``path``, or else a new one from ``build``.
+
+    Each attempt has a folder of its own, so what a stopped run left is neither read nor in the way.
+    """
+    for attempt in list_folder(spark, path):
+        if is_complete(spark, f"{path}/{attempt}"):
+            return spark.read.parquet(f"{path}/{attempt}")
+    return write_table(build(), f"{path}/{uuid4().hex[:12]}")
