@@ -16,12 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellcast.llm.tables import read_table, stored
-from cellcast.llm.text import LOWER, mix, powers, running, span_hashes, spans, text_slices, utf8
+from cellcast.llm.text import LOWER, mix, powers, running, span_hashes, spans, utf8
 
 BREAK = re.compile(r"[.,;:!?\n-\r]")
 BREAKS = np.zeros(256, bool)
@@ -29,23 +30,27 @@ BREAKS[list(b".,;:!?\n\x0b\x0c\r")] = True
 PARTS_WORDS = BREAKS.copy()
 PARTS_WORDS[list(b" \t")] = True
 BASE = 0xC2B2AE3D27D4EB4F
-SECTION = 4_000_000  # characters of a long text that are looked at together
+SLICE = 500_000  # bytes of short texts that are looked at together; small, as hashing takes many times their size
+SECTION = 1_000_000  # characters of a long text that are looked at together
 BITMAP_BYTES = 4096  # of Spark's bitmap functions
 
 
 def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """Languages and texts in small batches; phrases never cross a break, so long texts are cut at one."""
-    for batch in text_slices(batches):
+    """Languages and texts, about ``SLICE`` bytes at a time; phrases never cross a break, so long texts are cut at one."""
+    for batch in batches:
         lang, text = batch["lang"].fill_null("und"), batch["text"]
-        if batch.num_rows > 1 or len(text[0].as_py() or "") <= SECTION:
-            yield lang, text
-            continue
-        whole, at = text[0].as_py(), 0
-        while at < len(whole):
-            cut = BREAK.search(whole, at + SECTION)
-            end = cut.end() if cut else len(whole)
-            yield lang, pa.array([whole[at:end]])
-            at = end
+        group = np.cumsum(pc.binary_length(text).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64) // SLICE
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if b - a != 1 or len(text[a].as_py() or "") <= SECTION:
+                yield lang[a:b], text[a:b]
+                continue
+            whole, at = text[a].as_py(), 0
+            while at < len(whole):
+                cut = BREAK.search(whole, at + SECTION)
+                end = cut.end() if cut else len(whole)
+                yield lang[a:b], pa.array([whole[at:end]])
+                at = end
 
 
 class Phrases:

@@ -51,9 +51,10 @@ def plain(rows, longest: int, least: int, top: int) -> list[tuple]:
     return sorted(ranked)
 
 
-@pytest.mark.parametrize("section", [50, 4_000_000])
+@pytest.mark.parametrize("section", [50, 1_000_000])
 def test_collocations_equal_plain_counting(spark, monkeypatch, section):
     monkeypatch.setattr(phrase_mining, "SECTION", section)
+    monkeypatch.setattr(phrase_mining, "SLICE", section)
     rows = made_up()
     frame = spark.createDataFrame([(*row, "x", 1, 2) for row in rows], SCHEMA).repartition(4)
     got = sorted(map(tuple, phrase_mining.collocations(frame, least=20, top=50).collect()))
