@@ -62,15 +62,17 @@ def band_pairs(banded: DataFrame) -> DataFrame:
 
     Every line of a band meets the first and last of it in two random orders. That is every pair of
     up to three lines. In a larger band, ``split`` marks each line's pair with the band's first line.
+    A band of which all lines are ``joined`` already, by links to one other line, has nothing left to find.
     """
     orders = [F.xxhash64("id", "band", F.lit(number)) for number in range(3)]
     ends = banded.groupBy("band").agg(
-        F.count("*").alias("n"), *[pick("id", order).alias(f"e{k}") for k, (order, pick) in enumerate(product(orders, (F.min_by, F.max_by)))]
-    ).where("n > 1")
+        F.count("*").alias("n"), *[pick("id", order).alias(f"e{k}") for k, (order, pick) in enumerate(product(orders, (F.min_by, F.max_by)))],
+        F.bool_and("joined").alias("settled"),
+    ).where("n > 1 and not settled")
     ends = ends.select("band", F.col("e0").alias("first"), (F.col("n") > 3).alias("large"), F.explode(F.array_distinct(F.array("e0", "e1", "e2", "e3"))).alias("end"))
     pairs = banded.join(ends, "band").where("id != end").withColumn("split", F.expr("large and end = first"))
     a, b = (F.when(F.col("split"), F.col(own)).otherwise(pick("id", "end")) for own, pick in (("id", F.least), ("end", F.greatest)))
-    return pairs.select(a.alias("a"), b.alias("b"), "split").distinct()
+    return pairs.groupBy(a.alias("a"), b.alias("b")).agg(F.max("split").alias("split"))
 
 
 def compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -94,14 +96,15 @@ def compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 def similar_pairs(lines: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of similar lines that hold each group of them together."""
     # Written, the pairs have a known size: while their ids are few, Spark filters lines without a shuffle.
-    pairs = stored(band_pairs(stored(signature_bands(lines), "line-bands")), "line-pairs")
+    banded = stored(signature_bands(lines), "line-bands").withColumn("joined", F.lit(False))
+    pairs = stored(band_pairs(banded), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = lines.select(F.xxhash64("line").alias("id"), "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
     texts = stored(texts, "candidate-lines")
     compared = stored(compare(pairs, texts, similarity), "compared-lines")
     found = compared.where("similar").select("a", "b")
     for _ in range(SPLITS):
-        parts = compared.where("parts is not null").select(F.col("a").alias("id"), F.explode("parts").alias("band")).distinct()
+        parts = compared.where("parts is not null").select(F.col("a").alias("id"), F.explode("parts").alias("band"), F.col("similar").alias("joined"))
         compared = stored(compare(band_pairs(parts), texts, similarity), "compared-lines")
         found = found.unionByName(compared.where("similar").select("a", "b"))
     return found
