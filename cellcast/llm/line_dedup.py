@@ -75,16 +75,15 @@ def band_pairs(banded: DataFrame) -> DataFrame:
     return pairs.groupBy(a.alias("a"), b.alias("b")).agg(F.max("split").alias("split"))
 
 
-def compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def compare(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Whether ``a`` and ``b`` are ``similar`` by exact Jaccard similarity over shingles, and the ``parts`` that ``a`` goes to.
 
     Lines made from one template fill large bands. What such a line has and the band's first line lacks
     is its own text, so the least hashes of that difference bring together lines that share more than the template.
     """
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-    sets = both.select("a", "b", "split", shingles("line_a").alias("x"), shingles("line_b").alias("y"))
-    sized = sets.select(
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    sized = both.select(
         "a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("total"),
         F.when(F.col("split"), F.array_except("x", "y")).alias("own"),
     )
@@ -100,12 +99,12 @@ def similar_pairs(lines: DataFrame, similarity: float) -> DataFrame:
     pairs = stored(band_pairs(banded), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = lines.select(F.xxhash64("line").alias("id"), "line").join(wanted, "id", "left_semi").dropDuplicates(["id"])
-    texts = stored(texts, "candidate-lines")
-    compared = stored(compare(pairs, texts, similarity), "compared-lines")
+    sets = stored(texts.select("id", shingles("line").alias("shingles")), "candidate-lines")
+    compared = stored(compare(pairs, sets, similarity), "compared-lines")
     found = compared.where("similar").select("a", "b")
     for _ in range(SPLITS):
         parts = compared.where("parts is not null").select(F.col("a").alias("id"), F.explode("parts").alias("band"), F.col("similar").alias("joined"))
-        compared = stored(compare(band_pairs(parts), texts, similarity), "compared-lines")
+        compared = stored(compare(band_pairs(parts), sets, similarity), "compared-lines")
         found = found.unionByName(compared.where("similar").select("a", "b"))
     return found
 
