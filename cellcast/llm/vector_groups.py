@@ -1,9 +1,11 @@
 """Near-equal vectors by sorted projection passes.
 
-Each pass sorts all vectors by a string of random sign hashes and compares every vector with the
-next few in that order. Near-equal vectors agree in most hashes, so they stand close together in
-some pass. Pairs whose exact cosine reaches the threshold are united across passes. How many direct
-links a vector has is then counted exactly within its component, in blocks.
+Each pass sorts all vectors by a string of random hashes and compares every vector with the next few
+hundred in that order. A hash says which of some random directions a vector points along most, for or
+against. Near-equal vectors agree in most hashes, so they stand close together in some pass. Pairs whose
+exact cosine reaches the threshold are united across passes, and passes go on until they join hardly any
+vectors that were still apart, so crowded tables get more of them. How many direct links a vector has is
+then counted exactly within its component, in blocks.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from cellcast.llm.components import components, smallest_reached
 from cellcast.llm.tables import read_table, stored
 
-HASHES = 62  # sign bits of a sort key
+HASHES = 6  # in a sort key
+DIRECTIONS = 32  # that a hash chooses from
 
 
 def unit_rows(vectors: list[bytes]) -> np.ndarray:
@@ -27,46 +31,48 @@ def unit_rows(vectors: list[bytes]) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def near(rows: np.ndarray, window: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs at most ``window`` rows apart whose cosine is high enough."""
+def linked(ids: np.ndarray, rows: np.ndarray, window: int, cosine: float) -> list[tuple[int, int]]:
+    """Links that connect what the pairs at most ``window`` rows apart connect, at most one for each row."""
     a, b, block = [], [], 512
     for at in range(0, len(rows), block):
-        part = rows[at : at + block]
-        i, j = np.nonzero(part @ rows[at : at + block + window].T >= cosine)
+        near = rows[at : at + block + window]
+        i, j = np.nonzero(near[:block] @ near.T >= cosine)
         close = (j > i) & (j - i <= window)
-        a.append(i[close] + at)
-        b.append(j[close] + at)
-    return np.concatenate(a), np.concatenate(b)
-
-
-def linked(ids: np.ndarray, rows: np.ndarray, window: int, cosine: float) -> list[tuple[int, int]]:
-    """Links that hold together all that ``near`` finds, at most one for each row."""
-    root = smallest_reached(len(rows), *near(rows, window, cosine))
+        root = smallest_reached(len(near), i[close], j[close])
+        k = np.flatnonzero(root != np.arange(len(near)))
+        a.append(k + at)
+        b.append(root[k] + at)
+    root = smallest_reached(len(rows), np.concatenate(a), np.concatenate(b))
     k = np.flatnonzero(root != np.arange(len(rows)))
     return list(zip(ids[k].tolist(), ids[root[k]].tolist()))
 
 
-def projection_links(vectors: DataFrame, cosine: float, passes: int, window: int) -> DataFrame:
+def sort_keys(rows: np.ndarray, number: int) -> np.ndarray:
+    """The hashes of vectors in pass ``number``, put together in one integer each."""
+    size = rows.shape[1]
+    directions = np.random.default_rng([size, number]).standard_normal((size, HASHES * DIRECTIONS))
+    along = (rows @ directions).reshape(len(rows), HASHES, DIRECTIONS)
+    most = np.abs(along).argmax(axis=2)
+    against = np.take_along_axis(along, most[:, :, None], axis=2)[:, :, 0] < 0
+    return (2 * most + against) @ (2 * DIRECTIONS) ** np.arange(HASHES - 1, -1, -1)
+
+
+def projection_links(vectors: DataFrame, cosine: float, passes: range, window: int) -> DataFrame:
     """Links ``a``, ``b`` found in any pass over ``vec_id``, ``vector`` (little-endian doubles)."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A copy of every vector for each pass; vectors of different lengths are in different passes."""
         for batch in batches:
-            out = []
-            for vec_id, vector in zip(batch["vec_id"].to_pylist(), batch["vector"].to_pylist()):
-                row = np.frombuffer(vector, "<f8")
-                signs = projections(len(row)) @ row > 0
-                hashes = signs.reshape(passes, HASHES) @ (1 << np.arange(HASHES - 1, -1, -1))
-                out += [(len(row) * passes + k, key, vec_id, vector) for k, key in enumerate(hashes.tolist())]
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
-            if out:
-                yield pa.RecordBatch.from_arrays(columns, names=["pass", "key", "vec_id", "vector"])
-
-    planes: dict[int, np.ndarray] = {}
-
-    def projections(size: int) -> np.ndarray:
-        if size not in planes:
-            planes[size] = np.random.default_rng(size).standard_normal((passes * HASHES, size))
-        return planes[size]
+            for at in range(0, batch.num_rows, 2048):
+                part = batch.slice(at, 2048)
+                lengths = pc.divide(pc.binary_length(part["vector"]), 8).to_numpy()
+                for size in np.unique(lengths).tolist():
+                    own = part.take(pa.array(np.flatnonzero(lengths == size)))
+                    rows = np.frombuffer(b"".join(own["vector"].to_pylist()), "<f8").reshape(-1, size)
+                    for number in passes:
+                        order = pa.array(np.full(len(rows), size << 32 | number))
+                        columns = [order, pa.array(sort_keys(rows, number)), own["vec_id"], own["vector"]]
+                        yield pa.RecordBatch.from_arrays(columns, names=["pass", "key", "vec_id", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links within a partition, and its first and last vectors for comparison across its borders."""
@@ -108,6 +114,24 @@ def projection_links(vectors: DataFrame, cosine: float, passes: int, window: int
     return found.where("a is not null").select("a", "b").unionByName(borders)
 
 
+def joined_vectors(vectors: DataFrame, cosine: float, passes: int, window: int, gain: float) -> DataFrame:
+    """``node`` and ``component`` of all linked vectors, from as many rounds of ``passes`` as it takes.
+
+    There are at least two rounds. The last is the first that joins no more than ``gain`` of all joined
+    vectors anew.
+    """
+    found, before, first = None, 0, 0
+    while True:
+        links = projection_links(vectors, cosine, range(first, first + passes), window)
+        if found:
+            links = links.unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        found = stored(components(links), "vector-components")
+        joined = found.where("node != component").count()
+        if first and joined - before <= gain * joined:
+            return found
+        before, first = joined, first + passes
+
+
 def count_links(members: DataFrame, cosine: float, block: int = 1024) -> DataFrame:
     """``vec_id`` and ``n``, its links to other members of its component, each counted with its ``copies``.
 
@@ -136,11 +160,12 @@ def count_links(members: DataFrame, cosine: float, block: int = 1024) -> DataFra
     return counts.groupBy("vec_id").agg(F.sum("n").alias("n"))
 
 
-def group_vectors(embeddings: DataFrame, cosine: float = 0.95, passes: int = 16, window: int = 48) -> DataFrame:
+def group_vectors(embeddings: DataFrame, cosine: float = 0.95, passes: int = 8, window: int = 256, gain: float = 0.005) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every vector.
 
     Vectors that are null, empty, zero or hold null or non-finite components link with nothing, nor
-    do vectors of different lengths. Equal vectors are handled as one with a count.
+    do vectors of different lengths. Equal vectors are handled as one with a count. Vectors are compared in
+    rounds of ``passes``, each with the next ``window`` in order, until a round joins at most ``gain`` of all joined.
     """
     doubles = F.transform("embedding", lambda x: x.cast("double"))
     rows = embeddings.select("vec_id", doubles.alias("embedding"))
@@ -154,8 +179,7 @@ def group_vectors(embeddings: DataFrame, cosine: float = 0.95, passes: int = 16,
             yield pa.RecordBatch.from_arrays([batch["first"], batch["copies"], pa.array(vectors, pa.binary())], names=["vec_id", "copies", "vector"])
 
     vectors = classes.mapInArrow(as_bytes, "vec_id bigint, copies bigint, vector binary")
-    found = components(projection_links(vectors.select("vec_id", "vector"), cosine, passes, window))
-    found = stored(found.withColumnRenamed("node", "vec_id"), "vector-components")
+    found = joined_vectors(vectors.select("vec_id", "vector"), cosine, passes, window, gain).withColumnRenamed("node", "vec_id")
     links = count_links(vectors.join(found, "vec_id"), cosine)
     classes = classes.join(found.withColumnRenamed("vec_id", "first"), "first", "left").join(links.withColumnRenamed("vec_id", "first"), "first", "left")
     classes = classes.select("embedding", F.coalesce("component", "first").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
