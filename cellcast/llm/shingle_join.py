@@ -23,6 +23,7 @@ from cellcast.llm.tables import read_table, stored
 from cellcast.llm.text import mix, powers, text_slices, words
 
 BASE = 0x8EBC6AF09C88C6E3
+SHARD_BYTES = 12_000_000  # of text, whose shingles one task looks at together
 
 
 def shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +158,11 @@ def join_sets(ids: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray, percen
 
 
 def shared_shingles(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` and the hashes that other documents hold too, rarest first, where enough are shared."""
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """``doc_id``, ``n`` and the hashes that other documents hold too, rarest first, where enough are shared.
+
+    There are as many shards as the texts need, so that a larger table doesn't mean larger ones.
+    """
+    shards = 1 + (documents.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0) // SHARD_BYTES
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
