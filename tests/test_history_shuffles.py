@@ -1,10 +1,11 @@
-"""How readings are dealt out for history profiles."""
+"""How readings are dealt out for history profiles, and that medians survive it."""
 
 from __future__ import annotations
 
 import pytest
 
 from cellcast.operators import history as H
+from cellcast.plans import store
 
 # Made-up readings; reading 1 was delivered twice.
 ROWS = [
@@ -33,3 +34,11 @@ def test_tasks_follow_the_number_of_readings(feed, monkeypatch):
     monkeypatch.setattr(H, "READINGS_PER_TASK", 1)
     few, many = H.dealt_by_hour(H.conform_readings(feed), 1), H.dealt_by_hour(H.conform_readings(feed), 90)
     assert many.rdd.getNumPartitions() == 90 > few.rdd.getNumPartitions()
+
+
+def test_medians_of_stored_readings(feed, tmp_path):
+    hist = store.write_readings(H.history_window(feed), f"{tmp_path}/readings")
+    hours = {(r.geohash, r.hour): (r.hgh_med, r.hgh_cnt) for r in H.cell_hour_profile(hist).collect()}
+    clocks = {(r.geohash, r.clock): r.hgts_med for r in H.cell_clock_profile(hist).collect()}
+    assert hours == {("aaaaaa", 2): (pytest.approx(0.35), 4), ("aaaaaa", 3): (0.7, 1), ("bbbbbb", 2): (0.3, 1)}
+    assert clocks == {("aaaaaa", "2:0"): 0.2, ("aaaaaa", "2:15"): 0.5, ("aaaaaa", "3:0"): 0.7, ("bbbbbb", "2:0"): 0.3}
