@@ -1,9 +1,9 @@
 """Lookup forecasts and their evaluation: the history-only forecast, the baseline comparison on
 the forecast day's labelled rows, and the out-of-time backtest over history days.
 
-The backtest never rescans history per day pair. Readings are reduced once to per-day partial
-sums at the finest grain (cell x clock x day); coarser grains roll up from those partials, and
-each day's partials are fanned out to the (few) backtest days that may use them.
+The backtest never rescans the feed per day pair. Usable readings are written once, those of a cell
+and hour together, so a task that fans them out to the (few) backtest days that may use them sums up
+whole groups before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from cellcast.operators import lookup as LK
 from cellcast.operators.metrics import r2
 from cellcast.plans.history_jobs import HISTORY_CTE, history
 from cellcast.plans.row_jobs import CLOCK_OK
+from cellcast.session import run_folder
 from cellcast.sources import tables
+from cellcast.sources.sinks import write_table
 
 
 def _rows_with_keys(rows: DataFrame) -> DataFrame:
@@ -77,28 +79,22 @@ def out_of_time_backtest(
     """For d in [first_day, last_day]: predict day d+1 from days < d (history lookup), from day d
     (previous-day lookup) and by day d's mean; R^2 per (d, predictor)."""
     obs = H.usable_readings(tables.demand_history(spark, tables_dir), last_day=last_day + 1)
+    obs = write_table(obs.select("geohash", "clock", "hour", "day", "demand"), run_folder(spark, "backtest_readings"))
     obs = LK.with_prefix_keys(obs)
 
-    # Per-day partial sums at the finest grain, then rolled up to the coarser grains.
-    base = obs.groupBy("geohash", "clock", "hour", "geo_prefix4", "geo_prefix5", "day").agg(
-        F.sum("demand").alias("s"), F.count(F.lit(1)).alias("n")
-    )
-    # Day t serves every backtest day d with t < d; exploding the partials keeps it one scan.
+    # Day t serves every backtest day d with t < d.
     serves = F.sequence(F.greatest(F.col("day") + 1, F.lit(first_day)), F.lit(last_day))
-    fanned = base.where(F.col("day") < last_day).withColumn("d", F.explode(serves))
-    same_day = base.where((F.col("day") >= first_day) & (F.col("day") <= last_day)).withColumn("d", F.col("day"))
+    fanned = obs.where(F.col("day") < last_day).withColumn("d", F.explode(serves))
+    same_day = obs.where((F.col("day") >= first_day) & (F.col("day") <= last_day)).withColumn("d", F.col("day"))
 
-    def means(partials: DataFrame, tag: str) -> list[DataFrame]:
-        return [
-            partials.groupBy("d", *keys).agg((F.sum("s") / F.sum("n")).alias(f"{tag}{i + 1}"))
-            for i, keys in enumerate(LK.LEVEL_KEYS)
-        ]
+    def means(known: DataFrame, tag: str) -> list[DataFrame]:
+        return [known.groupBy("d", *keys).agg(F.avg("demand").alias(f"{tag}{i + 1}")) for i, keys in enumerate(LK.LEVEL_KEYS)]
 
-    day_mean = same_day.groupBy("d").agg((F.sum("s") / F.sum("n")).alias("_day_mean"))
+    day_mean = same_day.groupBy("d").agg(F.avg("demand").alias("_day_mean"))
     targets = obs.where((F.col("day") > first_day) & (F.col("day") <= last_day + 1)).withColumn("d", F.col("day") - 1)
     out = targets
-    for tag, partials in (("h", fanned), ("p", same_day)):
-        for keys, table in zip(LK.LEVEL_KEYS, means(partials, tag)):
+    for tag, known in (("h", fanned), ("p", same_day)):
+        for keys, table in zip(LK.LEVEL_KEYS, means(known, tag)):
             out = out.join(table, ["d", *keys], "left")
     out = out.join(F.broadcast(day_mean), "d", "left")
     hist_value, _ = LK.first_level("h")

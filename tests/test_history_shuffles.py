@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cellcast.operators import history as H
-from cellcast.plans import store
+from cellcast.plans import evaluation, store
 
 # Made-up readings; reading 1 was delivered twice.
 ROWS = [
@@ -42,3 +42,10 @@ def test_medians_of_stored_readings(feed, tmp_path):
     clocks = {(r.geohash, r.clock): r.hgts_med for r in H.cell_clock_profile(hist).collect()}
     assert hours == {("aaaaaa", 2): (pytest.approx(0.35), 4), ("aaaaaa", 3): (0.7, 1), ("bbbbbb", 2): (0.3, 1)}
     assert clocks == {("aaaaaa", "2:0"): 0.2, ("aaaaaa", "2:15"): 0.5, ("aaaaaa", "3:0"): 0.7, ("bbbbbb", "2:0"): 0.3}
+
+
+def test_backtest_reads_the_feed_once(spark, feed, tmp_path):
+    feed.write.parquet(f"{tmp_path}/demand_history.parquet")
+    scores = evaluation.out_of_time_backtest(spark, str(tmp_path), first_day=1, last_day=2)
+    assert "demand_history" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert {(r.d, r.predictor): r.n_rows for r in scores.collect()} == {(d, p): n for d, n in ((1, 3), (2, 1)) for p in ("history_lookup", "previous_day", "global_mean")}
