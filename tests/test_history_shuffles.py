@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from cellcast.operators import history as H
-from cellcast.plans import evaluation, store
+from cellcast.operators import frame as FR
+from cellcast.plans import evaluation, features, store
 
 # Made-up readings; reading 1 was delivered twice.
 ROWS = [
@@ -49,3 +50,24 @@ def test_backtest_reads_the_feed_once(spark, feed, tmp_path):
     scores = evaluation.out_of_time_backtest(spark, str(tmp_path), first_day=1, last_day=2)
     assert "demand_history" not in scores._jdf.queryExecution().executedPlan().toString()
     assert {(r.d, r.predictor): r.n_rows for r in scores.collect()} == {(d, p): n for d, n in ((1, 3), (2, 1)) for p in ("history_lookup", "previous_day", "global_mean")}
+
+
+def test_quantiles_of_stored_cells_take_one_shuffle(feed, tmp_path):
+    hist = store.write_readings(H.history_window(feed), f"{tmp_path}/readings")
+    assert shuffles(H.cell_profile(hist)) - shuffles(H.cell_profile(hist, quantiles=False)) <= 1
+
+
+def test_rows_are_moved_once_for_each_key_of_their_history(spark, feed, tmp_path):
+    hist = store.write_readings(H.history_window(feed), f"{tmp_path}/readings")
+    profiles = store.write_tables({name: table for name, (_, table) in store.profile_tables(hist).items()}, f"{tmp_path}/profiles")
+    rows = spark.createDataFrame([("aaaaaa", "2:0")], "geohash string, timestamp string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = features.attach_history_features(FR.with_geohash_features(FR.with_time_features(rows)), profiles)
+        # Eight keys, for which the rows are dealt, and ten tables.
+        assert shuffles(joined) == 18
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    found = joined.first()
+    assert (found.hgeo_cnt, found.hgh_med, found.hgts_med) == (5, pytest.approx(0.35), 0.2)
