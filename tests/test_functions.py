@@ -12,7 +12,8 @@ from cellcast.functions import encode as enc
 from cellcast.functions import geo
 from cellcast.operators import history as H
 from cellcast.operators import frame as FR
-from cellcast.operators.quantiles import exact_quantiles
+from cellcast.operators import quantiles
+from cellcast.operators.quantiles import exact_quantiles, sized_quantiles
 
 
 def one_col(spark, values, ddl):
@@ -108,6 +109,16 @@ def test_exact_quantiles_match_numpy_with_a_hot_group(spark):
         np.testing.assert_allclose(got[name].sort_index().to_numpy(), want.sort_index().to_numpy(), rtol=0, atol=1e-12)
 
 
+def test_quantiles_of_small_and_large_groups_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "GROUP_IN_TASK", 30)
+    rng = np.random.default_rng(8)
+    rows = [(f"g{g}", float(v)) for g, n in enumerate((1, 2, 29, 30, 31, 400)) for v in rng.beta(2, 5, n)] + [("g0", None), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = {"q25": 0.25, "q50": 0.5, "q90": 0.9}
+    got = sized_quantiles(df, ["k"], "v", probs, df.groupBy("k").agg(F.count("v").alias("n")))
+    assert sorted(got.collect()) == sorted(exact_quantiles(df, ["k"], "v", probs).collect())
+
+
 def test_guarded_ratio_never_raises(spark):
     df = spark.createDataFrame([(1.0, 0.0), (None, 1.0), (2.0, -1e-8)], "a double, b double")
     vals = [r[0] for r in df.select(enc.guarded_ratio(F.col("a"), F.col("b"))).collect()]
