@@ -6,6 +6,7 @@ import pytest
 
 from cellcast.operators import history as H
 from cellcast.operators import frame as FR
+from cellcast.operators import lags as LG
 from cellcast.plans import evaluation, features, store
 
 # Made-up readings; reading 1 was delivered twice.
@@ -25,6 +26,13 @@ def shuffles(frame) -> int:
     return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def shuffles_of(frame, column: str) -> int:
+    """Shuffles that move rows with this column."""
+    mode = frame.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    steps = frame._jdf.queryExecution().explainString(mode).split("\n\n")
+    return sum(") Exchange\n" in step and f"{column}#" in step and "hashpartitioning" in step for step in steps)
+
+
 def test_profiles_by_hour_shuffle_readings_once(feed):
     hist = H.history_window(feed)
     assert shuffles(H.hourly_volatility(hist)) == 1 and shuffles(H.cell_hour_profile(hist)) == 1
@@ -65,9 +73,25 @@ def test_rows_are_moved_once_for_each_key_of_their_history(spark, feed, tmp_path
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = features.attach_history_features(FR.with_geohash_features(FR.with_time_features(rows)), profiles)
-        # Eight keys, for which the rows are dealt, and ten tables.
-        assert shuffles(joined) == 18
+        # The rows once, by cell; their cells once and by two prefixes and back; ten tables, of which none is dealt twice.
+        assert shuffles(joined) == 15
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     found = joined.first()
     assert (found.hgeo_cnt, found.hgh_med, found.hgts_med) == (5, pytest.approx(0.35), 0.2)
+
+
+def test_rows_are_moved_once_for_the_labels_of_the_day_before(spark):
+    # Made-up labels of the lag day.
+    labelled = spark.createDataFrame([("aaaaaa", 48, "2:0", 0.1), ("aaaaaa", 48, "2:15", 0.5), ("aaaabb", 48, "3:0", 0.7)], "geohash string, day int, timestamp string, demand double")
+    rows = spark.createDataFrame([(k, "score", 49, cell, clock) for k, (cell, clock) in enumerate([("aaaaaa", "2:0"), ("aaaaaa", "3:0"), ("aaaacc", "3:0"), ("aaaacc", "x")])], "Index int, part string, day int, geohash string, timestamp string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = LG.attach_lag_features(FR.with_geohash_features(FR.with_time_features(rows)), labelled)
+        moved = shuffles_of(joined, "Index")
+        found = {row.Index: (row.lag48_gts_mean, row.lag48_geo_cnt, row.lag48_p4h_mean, row.lag48_lookup) for row in joined.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert moved == 1
+    assert found == {0: (0.1, 2, 0.3, 0.1), 1: (None, 2, 0.7, 0.3), 2: (None, None, 0.7, 0.7), 3: (None, None, None, pytest.approx(1.3 / 3))}
