@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,15 +47,37 @@ def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return level_shifts(history(spark, tables_dir))
 
 
+def value_counts(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """How often each value ``x`` of the column at position ``at`` occurs in the parts 'train' (``a``) and 'score' (``b``).
+
+    Missing values have a null ``x``. Values are counted batch by batch, so one can have several rows.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = batch.column(0).to_numpy(zero_copy_only=False).astype(bool)
+            found = []
+            for at in range(batch.num_columns - 1):
+                x, place = np.unique(batch.column(at + 1).to_numpy(zero_copy_only=False), return_inverse=True)
+                a, b = np.bincount(place[known], minlength=len(x)), np.bincount(place[~known], minlength=len(x))
+                found.append((np.full(len(x), at, dtype=np.int32), x, a, b))
+            ats, x, a, b = (np.concatenate(part) for part in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(ats), pa.array(x, from_pandas=True), pa.array(a), pa.array(b)], ["at", "x", "a", "b"])
+
+    values = rows.select((F.col("part") == "train").alias("known"), *[F.col(name).cast("double").alias(name) for name in columns])
+    return values.mapInArrow(count, "at int, x double, a long, b long")
+
+
 def column_drift(rows: DataFrame, columns: tuple[str, ...], out_dir: str, digits: int = 9) -> DataFrame:
     """Missing values and the Kolmogorov-Smirnov distance of every column between the parts 'train' and 'score'.
 
-    Values are counted, dealt by range and summed up within each range; the totals of earlier ranges are added
+    Values are counted where they lie, dealt by range and summed up within each range; the totals of earlier ranges are added
     after. So no task needs to hold all values of a column.
     """
-    value = lambda name: F.round(F.nanvl(F.col(name).cast("double"), F.lit(None)), digits)
-    long = rows.select((F.col("part") == "train").alias("known"), F.explode(F.array(*[F.struct(F.lit(name).alias("feature"), value(name).alias("x")) for name in columns])).alias("f"))
-    counts = long.groupBy("f.feature", "f.x").agg(F.count_if("known").alias("a"), F.count_if(~F.col("known")).alias("b"))
+    counts = value_counts(rows, columns).groupBy("at", "x").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    # Rounding is slow and keeps the order, so it is done once for each value that occurs, not for every row.
+    feature = F.get(F.array(*[F.lit(name) for name in columns]), F.col("at"))
+    counts = counts.select(feature.alias("feature"), F.round("x", digits).alias("x"), "a", "b")
     dealt = counts.repartitionByRange("feature", "x").withColumn("range", F.spark_partition_id())
     dealt = write_table(dealt, f"{out_dir}/value_counts")
 
@@ -61,7 +87,7 @@ def column_drift(rows: DataFrame, columns: tuple[str, ...], out_dir: str, digits
     sizes = dealt.groupBy("feature").agg(
         *[F.sum(name).alias(f"{name}_rows") for name in "ab"], *[F.sum(F.when(F.col("x").isNotNull(), F.col(name)).otherwise(0)).alias(f"{name}_all") for name in "ab"]
     )
-    within = Window.partitionBy("feature", "range").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("feature", "range").orderBy("x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = dealt.where("x is not null").select("feature", "range", *[F.sum(name).over(within).alias(name) for name in "ab"])
     running = running.join(totals, ["feature", "range"]).join(F.broadcast(sizes.select("feature", "a_all", "b_all")), "feature")
     share = {name: F.try_divide(F.col(name) + F.col(f"{name}_before"), F.col(f"{name}_all")) for name in "ab"}
@@ -73,9 +99,7 @@ def column_drift(rows: DataFrame, columns: tuple[str, ...], out_dir: str, digits
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare every model feature between labelled and scoring rows."""
-    folder = run_folder(spark, "feature_drift")
-    rows = write_table(build_feature_table(spark, tables_dir).select("part", *FEATURE_COLUMNS), f"{folder}/features")
-    return column_drift(rows, FEATURE_COLUMNS, folder)
+    return column_drift(build_feature_table(spark, tables_dir), FEATURE_COLUMNS, run_folder(spark, "feature_drift"))
 
 
 # Reference SQL (DuckDB dialect).

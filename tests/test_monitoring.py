@@ -42,6 +42,16 @@ def test_column_drift_equals_plain_counting(spark):
         assert found[name][2] == (None if ks is None else pytest.approx(ks))
 
 
+def test_values_are_counted_before_they_are_dealt_out(spark):
+    # 0.1 and the next number are one value once rounded.
+    rows = [("train", 0.1), ("train", 0.1), ("score", 0.1 + 1e-12), ("train", float("nan")), ("score", None), ("score", 0.1)] * 50
+    frame = spark.createDataFrame(rows, "part string, x double").coalesce(1)
+    found = {row.x: (row.a, row.b) for row in monitoring.value_counts(frame, ("x",)).collect()}
+    assert found == {0.1: (100, 50), 0.1 + 1e-12: (0, 50), None: (50, 50)}
+    (drift,) = monitoring.column_drift(frame, ("x",), run_folder(spark, "drift")).collect()
+    assert (drift.missing_train, drift.missing_score, drift.ks) == (pytest.approx(1 / 3), pytest.approx(1 / 3), 0)
+
+
 def test_feature_drift_laws(spark, data_root):
     found = {row["feature"]: row for row in monitoring.feature_drift(spark, f"{data_root}/sf0.001").collect()}
     assert len(found) == 122 and all(0 <= row["ks"] <= 1 for row in found.values() if row["ks"] is not None)
