@@ -55,11 +55,19 @@ def distinct(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
-def association(rows: np.ndarray, numbers: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def parts(own: list[np.ndarray], size: int = 100) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and feature number of every feature of ``own``, a list by row, for ``size`` rows at a time."""
+    for first in range(0, len(own), size):
+        some = own[first : first + size]
+        yield np.repeat(np.arange(first, first + len(some)), [len(x) for x in some]), np.concatenate(some).astype(np.int64)
+
+
+def association(own: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """How many standard deviations each feature's share of toxic texts lies off the overall share."""
-    count = np.bincount(numbers, minlength=1 << BITS)
-    hits = np.bincount(numbers, weights=toxic[rows], minlength=1 << BITS)
-    share = toxic.mean()
+    count, hits, share = np.zeros(1 << BITS, np.int64), np.zeros(1 << BITS), toxic.mean()
+    for rows, numbers in parts(own):
+        count += np.bincount(numbers, minlength=1 << BITS)
+        hits += np.bincount(numbers, weights=toxic[rows], minlength=1 << BITS)
     return (hits - count * share) / np.sqrt(np.maximum(count, 3) * share * (1 - share) + 1)
 
 
@@ -157,7 +165,8 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 8000, terms: in
     """Feature numbers, their weights and the intercept, learned from ``doc_id``, ``toxic`` in ``labels``.
 
     At most ``sample`` labelled rows, drawn by a hash of their ids, are brought to the driver as
-    feature numbers; the votes that the label model learns from are counted over all documents.
+    feature numbers and looked at some rows at a time; the votes that the label model learns from are
+    counted over all documents.
     Without labelled rows of both kinds the lexicons alone decide.
     """
     drawn = labels.where("toxic in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("doc_id", "toxic")
@@ -176,8 +185,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 8000, terms: in
         own = np.flatnonzero(voters(np.zeros(1 << BITS)))
         return own, np.full(len(own), 3.0), -2.0
     own = [np.frombuffer(row["numbers"], "<i4") for row in known]
-    rows, numbers = np.repeat(np.arange(len(own)), [len(x) for x in own]), np.concatenate(own).astype(np.int64)
-    z = association(rows, numbers, toxic)
+    z = association(own, toxic)
     table = voters(z)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,15 +195,18 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 8000, terms: in
 
     # At most 2**VOTERS rows, whatever the corpus.
     seen = documents.select("text").mapInArrow(vote, "votes int, n bigint").groupBy("votes").agg(F.sum("n").alias("n")).collect()
-    votes = votes_of(rows, numbers, table, len(own))
+    votes = np.sum([votes_of(*part, table, len(own)) for part in parts(own)], axis=0)
     model = LabelModel(np.array([r["votes"] for r in seen]), np.array([r["n"] for r in seen], float), votes, toxic)
     # The annotator is one more voter, right in 97 of 100 cases.
     odds = np.log(np.clip(model.posterior(votes), 1e-9, 1) / np.clip(1 - model.posterior(votes), 1e-9, 1)) + np.where(toxic > 0, 1, -1) * np.log(0.97 / 0.03)
     target = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     chosen = np.sort(np.argsort(-np.abs(z))[:terms])
-    at = np.minimum(np.searchsorted(chosen, numbers), len(chosen) - 1)
-    hit = chosen[at] == numbers
-    weights, bias = fit_linear(rows[hit], at[hit], target)
+    found = []
+    for rows, numbers in parts(own):
+        at = np.minimum(np.searchsorted(chosen, numbers), len(chosen) - 1)
+        hit = chosen[at] == numbers
+        found.append((rows[hit], at[hit]))
+    weights, bias = fit_linear(*map(np.concatenate, zip(*found)), target)
     return chosen[: len(weights)], weights, bias
 
 
