@@ -87,7 +87,7 @@ def write_token_planes(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=[c.split()[0] for c in RECORD.split(", ")])
 
         for batch in text_slices(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), cache.ids(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), cache.ids(batch["text"])):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)
                 if sum(map(len, parts[-1:])) >= 4 * record_ids or len(parts) % 64 == 0 and sum(map(len, parts)) >= 4 * record_ids:
